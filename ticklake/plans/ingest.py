@@ -164,7 +164,7 @@ def streaming_changes_feed(spark: SparkSession, data_dir: str, after: int = -1,
     changes_dir = f"{root}/changes"
     (
         read_keyed_changes(spark, data_dir)
-        .write.partitionBy("_batch_id", "ticker")
+        .write.partitionBy("_batch_id")
         .mode("errorifexists")
         .parquet(changes_dir)
     )

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import keyed as ops
 from ticklake.operators.keyed_table import KeyedTable
+from ticklake.schemas import KEYED_COLUMNS
 from ticklake.session import new_run_dir
 from ticklake.sources import read_keyed_changes
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole row per event_id: the version written last."""
-    return ops.latest_by_key(read_keyed_changes(spark, data_dir))
+    return ops.latest_by_key(read_keyed_changes(spark, data_dir)).select(*KEYED_COLUMNS)
 
 
 def latest_by_key_and_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (event_id, ticker): a moved key keeps a row in each ticker."""
-    return ops.latest_by_key(read_keyed_changes(spark, data_dir), ("event_id", "ticker"))
+    return ops.latest_by_key(read_keyed_changes(spark, data_dir), ("event_id", "ticker")).select(
+        *KEYED_COLUMNS
+    )
 
 
 def read_compacted(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """The table as of compaction at commit ``n`` (default: the newest commit)."""
-    return ops.read_compacted(read_keyed_changes(spark, data_dir), n)
+    return ops.read_compacted(read_keyed_changes(spark, data_dir), n).select(*KEYED_COLUMNS)
 
 
 def _middle_commit(changes: DataFrame) -> int:
@@ -34,7 +37,9 @@ def _middle_commit(changes: DataFrame) -> int:
 def read_latest(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Compacted rows at ``n`` merged with every later change (default ``n``: the middle commit)."""
     changes = read_keyed_changes(spark, data_dir)
-    return ops.read_latest(changes, _middle_commit(changes) if n is None else n)
+    return ops.read_latest(changes, _middle_commit(changes) if n is None else n).select(
+        *KEYED_COLUMNS
+    )
 
 
 def read_changes(spark: SparkSession, data_dir: str, after: int = -1) -> DataFrame:
@@ -95,7 +100,8 @@ def replay_eager(spark: SparkSession, changes: DataFrame, root: str) -> KeyedTab
 def upsert_eager(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Copy-on-write replay: one snapshot per commit; returns the final snapshot."""
     root = root or new_run_dir(spark, "upsert_eager")
-    return replay_eager(spark, read_keyed_changes(spark, data_dir), root).read_compacted()
+    table = replay_eager(spark, read_keyed_changes(spark, data_dir), root)
+    return table.read_compacted().select(*KEYED_COLUMNS)
 
 
 def cow_mor_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def compact(
     table.compact(commits, seconds, now_ms)
     view = table.read_compacted()
     register_view(view, "ticks_mor_ro")
-    return view
+    return view.select(*KEYED_COLUMNS)
 
 
 def maintain_keyed_table(
@@ -146,7 +152,7 @@ def maintain_keyed_table(
         table.write_change_set(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
         table.compact(commits=1)
         table.expire(retain)
-    return table.read_compacted()
+    return table.read_compacted().select(*KEYED_COLUMNS)
 
 
 def parse_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
