@@ -343,7 +343,7 @@ UNION ALL SELECT 'mor', * FROM latest"""
 METRIC_ROLLUP_HOURLY = """
 SELECT metric_name, table_name, date_trunc('hour', ts) AS hour, count(*) AS samples, count(value) AS non_null,
   min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value,
-  arg_max(value, (ts, coalesce(value, -1e308))) AS last_value
+  (arg_max({'v': value}, (ts, coalesce(value, -1e308)))).v AS last_value
 FROM (SELECT DISTINCT * FROM metric_points) GROUP BY ALL"""
 METRIC_GAPS = """
 WITH m AS (SELECT DISTINCT metric_name, table_name, date_trunc('minute', ts) AS minute FROM metric_points),
