@@ -29,13 +29,12 @@ def trimmed_lines(log: DataFrame) -> DataFrame:
 def candidates(log: DataFrame) -> DataFrame:
     """Saved new events whose line is a JSON object: ``line_id, event_id, ticker, line``."""
     lines = trimmed_lines(log.where(F.col("log_file") == NEW_EVENTS_LOG))
-    decoded = decode_payload(lines.select("line_id", "line"), "line", prefix="_d_")
-    obj = F.col("_d_reject_reason").isNull() | (F.col("_d_reject_reason") != "not_object")
-    parsed = F.try_parse_json("line")
-    return decoded.where(obj).select(
+    parsed = lines.select("line_id", "line", F.try_parse_json("line").alias("_v"))
+    obj = F.col("line").rlike(r"^[ \t\n\r]*\{") & F.col("_v").isNotNull()
+    return parsed.where(obj).select(
         "line_id",
-        F.try_variant_get(parsed, "$.event_id", "string").alias("event_id"),
-        F.try_variant_get(parsed, "$.ticker", "string").alias("ticker"),
+        F.try_variant_get("_v", "$.event_id", "string").alias("event_id"),
+        F.try_variant_get("_v", "$.ticker", "string").alias("ticker"),
         "line",
     )
 

@@ -36,25 +36,30 @@ def with_decoded(envelopes: DataFrame) -> DataFrame:
     return decode_payload(envelopes, "payload")
 
 
-def decode_ticks(envelopes: DataFrame) -> DataFrame:
-    """Accepted records, decoded: ``seq, shard, event_id, ticker, price, event_time, arrival_time``.
+def decoded_records(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Distinct records, decoded before the de-duplication shuffle.
 
-    Decoding runs before the de-duplication shuffle so only the narrow decoded columns of
-    accepted records cross the network.
+    Only the decoded columns (plus ``keep``) cross the network. Filters on the outcome are
+    applied above the de-duplication, which keeps the optimizer from copying the whole
+    decoding expression into a filter below it (it would then be computed twice).
     """
-    decoded = with_decoded(envelopes).where(F.col("reject_reason").isNull())
-    return distinct_records(
-        decoded.select("seq", "shard", "event_id", "ticker", "price", "event_time", "arrival_time")
+    cols = ["seq", "shard", *keep, "event_id", "ticker", "price", "event_time", "reject_reason"]
+    return distinct_records(with_decoded(envelopes).select(*cols))
+
+
+def decode_ticks(envelopes: DataFrame) -> DataFrame:
+    """Accepted records, decoded: ``seq, shard, event_id, ticker, price, event_time, arrival_time``."""
+    decoded = decoded_records(envelopes, "arrival_time")
+    return decoded.where(F.col("reject_reason").isNull()).select(
+        "seq", "shard", "event_id", "ticker", "price", "event_time", "arrival_time"
     )
 
 
 def decode_rejects(envelopes: DataFrame) -> DataFrame:
     """Records that fail decoding: ``seq, shard, partition_key, payload, reason``."""
-    decoded = with_decoded(envelopes).where(F.col("reject_reason").isNotNull())
-    return distinct_records(
-        decoded.select(
-            "seq", "shard", "partition_key", "payload", F.col("reject_reason").alias("reason")
-        )
+    decoded = decoded_records(envelopes, "partition_key", "payload")
+    return decoded.where(F.col("reject_reason").isNotNull()).select(
+        "seq", "shard", "partition_key", "payload", F.col("reject_reason").alias("reason")
     )
 
 

@@ -30,13 +30,26 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source read in fewer splits than the session has task slots.
+
+    Payload decoding is CPU-bound; a table stored as one large split would otherwise be
+    decoded by a single task. Sources with enough splits (any table of real size) are left
+    as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream records as received: ``seq, shard, partition_key, payload, arrival_time``.
 
     Rows sharing a ``seq`` are copies of one record delivered more than once.
     """
     df = _read(spark, data_dir, ENVELOPES)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields]))
 
 
 def envelope_stream(
@@ -87,4 +100,4 @@ def read_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_producer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the producer saved as it sent ticks."""
-    return _read(spark, data_dir, PRODUCER_LOG)
+    return spread(_read(spark, data_dir, PRODUCER_LOG))
