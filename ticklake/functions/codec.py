@@ -110,11 +110,14 @@ def decode_payload(df: DataFrame, payload: str = "payload", prefix: str = "") ->
         reason.alias("_tick_reason"),
     )
     ok = F.col("_tick_reason").isNull()
-    return step4.select(
-        *df.columns,
+    outcome = F.struct(
         *[F.when(ok, F.col(f"_tick_{name}")).alias(f"{prefix}{name}") for name in WIRE_FIELDS],
         F.col("_tick_reason").alias(f"{prefix}reject_reason"),
     )
+    # The outcome leaves through a one-element ``inline``: a filter on it (say, accepted
+    # records only) then stays above the decoding instead of being pushed below it with a
+    # copy of the whole decoding expression, which would decode every record twice.
+    return step4.select(*df.columns, F.inline(F.array(outcome)))
 
 
 def encode_payload(
