@@ -33,11 +33,12 @@ def resume_from_checkpoints(
     """Records a consumer reads next: those after its resume position on each shard.
 
     A shard without a usable checkpoint starts at the newest position and yields nothing.
-    The positions table has at most one row per shard.
+    The positions table has at most one row per shard, so it is broadcast: joining on the
+    few shard values by shuffle would send each shard, a hot one included, to one task.
     """
     pos = resume_positions(checkpoints, (consumer,)).select("shard", "resume_after")
     records = distinct_records(envelopes)
-    return records.join(pos, "shard").where(F.col("seq") > F.col("resume_after")).select(
+    return records.join(F.broadcast(pos), "shard").where(F.col("seq") > F.col("resume_after")).select(
         "seq", "shard", "partition_key", "payload", "arrival_time", "resume_after"
     )
 
@@ -52,7 +53,8 @@ def consumer_lag(envelopes: DataFrame, checkpoints: DataFrame, consumers=CONSUME
     pos = resume_positions(checkpoints, consumers)
     wide = pos.groupBy("shard").pivot("consumer", list(consumers)).agg(F.first("resume_after"))
     records = distinct_records(envelopes.select("seq", "shard", "arrival_time"))
-    joined = records.join(wide, "shard", "left")
+    # One row per shard: broadcast, never a shuffle on the few (possibly hot) shard values.
+    joined = records.join(F.broadcast(wide), "shard", "left")
     aggs = []
     for c in consumers:
         pending = F.col(c).isNull() | (F.col("seq") > F.col(c))

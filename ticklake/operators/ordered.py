@@ -16,12 +16,13 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
 def _bucket(df: DataFrame, order: str, rows_per_bucket: int) -> Column:
+    """Bucket number of each row: equal-width ranges of ``order``, one pass for the bounds."""
     stats = df.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+        F.struct(
+            F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
+        )
+    ).scalar()
+    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     buckets = F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1))
     width = (hi - lo + F.lit(1)).cast("double") / buckets
     return F.floor((F.col(order) - lo).cast("double") / width).cast("bigint")

@@ -57,3 +57,21 @@ def reconcile_log_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.encode_ticks(read_keyed_changes(spark, data_dir))
+
+
+def generate_ticks(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A synthetic load as large as the stream, over the tickers the stream carries.
+
+    The number of new events equals the stream's record count and tickers are drawn
+    uniformly from the distinct tickers of its accepted records.
+    """
+    from ticklake.operators.generator import generate_ticks as generate
+    from ticklake.operators.records import decode_ticks
+
+    env = read_envelopes(spark, data_dir)
+    n = env.select("seq").distinct().count()
+    tickers = [
+        r[0] for r in decode_ticks(env).where(F.col("ticker").isNotNull())
+        .select("ticker").distinct().orderBy("ticker").collect()
+    ]
+    return generate(spark, n, tickers, seed).drop("row")

@@ -10,8 +10,7 @@ Each consumer reads the stream on its own, with its own checkpoint:
 Copies of a record (same ``seq``) are removed with streaming de-duplication under a
 watermark on ``arrival_time``; copies share their arrival time, and the stream is read in
 ``seq`` order, whose arrival times rise, so the de-duplication state stays bounded and
-drops no record. The event-time watermark of the source (5 s) is declared but, as nothing
-windows on event time, late records land like any other.
+drops no record. Nothing windows on event time, so late records land like any other.
 
 Keyed sinks write inside ``foreachBatch``: a micro-batch whose commit folder is complete
 is skipped when replayed, and an unfinished one is overwritten, so a restart from the
@@ -44,7 +43,13 @@ def wall_clock_ms() -> Column:
 
 
 def decoded_stream(envelopes: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Distinct records of an envelope stream, decoded, with the event-time watermark."""
+    """Distinct records of an envelope stream, decoded.
+
+    The stream's watermark is on ``arrival_time``: it bounds the de-duplication state, and a
+    chain may declare only one watermark. The 5-second event-time watermark of the source
+    (``EVENT_TIME_WATERMARK``) is never used by an operator -- nothing windows on event
+    time -- so records behind it land like any other; ``late_arrivals`` reports them.
+    """
     distinct = envelopes.withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(
         ["seq"]
     )
@@ -113,11 +118,13 @@ def _trigger(writer, trigger: dict | None):
 def start_json_append(
     spark: SparkSession, envelopes: DataFrame, paths: IngestPaths,
     trigger: dict | None = None, clock: Column | None = None, name: str | None = None,
+    max_rows_per_file: int | None = None,
 ) -> list[StreamingQuery]:
     """Land accepted ticks as JSON partitioned by ticker; quarantine rejects.
 
     Returns the two running queries (table and quarantine). Files close with every
-    micro-batch (``trigger`` defaults to once a second).
+    micro-batch (``trigger`` defaults to once a second) and, with ``max_rows_per_file``,
+    also when they reach that many rows.
     """
     has_data = fs.exists(spark, f"{paths.table}/_spark_metadata")
     _refuse_fresh_checkpoint_on_data(spark, paths.table, f"{paths.checkpoint}/table", has_data)
@@ -130,6 +137,8 @@ def start_json_append(
         .option("ignoreNullFields", "false")
         .partitionBy("ticker")
     )
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
     if name:
         writer = writer.queryName(name)
     table_q = _trigger(writer, trigger).start()
@@ -215,3 +224,29 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
         q.awaitTermination(timeout)
         if q.exception() is not None:
             raise q.exception()
+
+
+SINKS = ("json", "cow", "mor", "print")
+
+
+def start_ingest(
+    spark: SparkSession, envelopes: DataFrame, sink: str, paths: IngestPaths | None = None,
+    trigger: dict | None = None, clock: Column | None = None,
+) -> list[StreamingQuery]:
+    """Run source -> decode -> projection -> one sink, chosen by name.
+
+    ``json`` appends JSON files, ``cow`` and ``mor`` keep a keyed table (merged on write or
+    on read) and ``print`` shows the sink rows on the console. Any other name is an error.
+    """
+    if sink not in SINKS:
+        raise ValueError(f"unknown sink {sink!r}; expected one of {', '.join(SINKS)}")
+    if sink == "print":
+        rows = sink_rows(decoded_stream(envelopes), clock).drop("seq")
+        writer = rows.writeStream.format("console").option("truncate", "false")
+        if paths is not None:
+            writer = writer.option("checkpointLocation", paths.checkpoint)
+        return [_trigger(writer, trigger).start()]
+    if paths is None:
+        raise ValueError(f"sink {sink!r} needs table and checkpoint paths")
+    start = {"json": start_json_append, "cow": start_cow_upsert, "mor": start_mor_upsert}[sink]
+    return start(spark, envelopes, paths, trigger, clock)
