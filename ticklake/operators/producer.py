@@ -13,6 +13,7 @@ from ticklake.functions.codec import decode_payload, encode_payload, wire_payloa
 from ticklake.functions.time import epoch_millis
 from ticklake.operators.ordered import with_position
 from ticklake.operators.records import distinct_records
+from ticklake.session import stage
 
 NEW_EVENTS_LOG = "sent/new.jsonl"
 UPDATES_LOG = "sent/updates.jsonl"
@@ -54,7 +55,7 @@ def sample_events(
     ``floor(u_i * N)``. Draws and candidates meet in an equi-join on the position. With
     ``n=None`` there are as many draws as candidates.
     """
-    cand = with_position(candidates(log), "line_id", "_pos")
+    cand = with_position(stage(candidates(log), "sample_candidates"), "line_id", "_pos")
     total = cand.agg(F.count(F.lit(1))).scalar()
     ids = cand.select(F.col("_pos").alias("id")) if n is None else spark.range(n)
     draws = ids.select(

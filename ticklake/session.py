@@ -61,3 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ticklake/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df, job: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan: the branches
+    read the written table instead of each recomputing it, and the lineage is cut, so a
+    lost executor re-reads the table rather than redoing the work before it.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/staged"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
