@@ -100,3 +100,18 @@ def test_compaction_waits_for_threshold(spark, scratch_dir):
     assert not table.compact(commits=2, seconds=60, now_ms=commit0_ms + 59_000)
     assert table.compact(commits=2, seconds=60, now_ms=commit0_ms + 60_000)
     assert seqs(table.read_compacted()) == [3, 4, 5]
+
+
+def test_imported_change_table_cleans_like_the_dataframe_job(spark, scratch_dir):
+    ch = script_changes(spark)
+    table = KeyedTable(spark, scratch_dir)
+    assert table.import_changes(ch) == [0, 1, 2]
+    assert seqs(table.read_changes(-1)) == [1, 2, 3, 4, 5, 6, 7]
+    assert table.expire(retain=2) == 1
+    assert seqs(table.change_rows()) == seqs(ops.expire_history(ch, 2)) == [3, 4, 5, 6, 7]
+    assert seqs(table.read_latest()) == [3, 5, 6, 7]
+    try:
+        table.read_changes(0)
+        raise AssertionError("reading cleaned history must fail")
+    except ValueError:
+        pass

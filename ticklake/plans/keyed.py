@@ -47,9 +47,21 @@ def read_changes(spark: SparkSession, data_dir: str, after: int = -1) -> DataFra
     return ops.read_changes(read_keyed_changes(spark, data_dir), after)
 
 
-def expire_history(spark: SparkSession, data_dir: str, retain: int = 4) -> DataFrame:
-    """Change rows kept when cleaning to the last ``retain`` commits."""
-    return ops.expire_history(read_keyed_changes(spark, data_dir), retain)
+def expire_history(
+    spark: SparkSession, data_dir: str, retain: int = 4, root: str | None = None
+) -> DataFrame:
+    """Clean a change table to the last ``retain`` commits; return the change rows kept.
+
+    The change rows are laid out as a keyed table at ``root``; cleaning writes each key's
+    last version up to the cutoff, removes the superseded change sets and records the
+    cutoff, after which an incremental read from before it fails.
+    """
+    table = KeyedTable(
+        spark, root or new_run_dir(spark, "expire_history"), ticker_folders_in_changes=False
+    )
+    table.import_changes(read_keyed_changes(spark, data_dir))
+    table.expire(retain)
+    return table.change_rows()
 
 
 def stamp_commit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +144,7 @@ def compact(
     changes = read_keyed_changes(spark, data_dir)
     if n is None:
         n = changes.agg(F.max("_batch_id")).first()[0] - 1
-    table = KeyedTable(spark, root or new_run_dir(spark, "compact"))
+    table = KeyedTable(spark, root or new_run_dir(spark, "compact"), ticker_folders_in_changes=False)
     table.write_snapshot(ops.read_compacted(changes, n), n)
     for b in [c for c in _commits(changes) if c > n]:
         table.write_change_set(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
@@ -147,7 +159,9 @@ def maintain_keyed_table(
 ) -> DataFrame:
     """Replay commits with compaction after each and cleaning to ``retain`` commits."""
     changes = read_keyed_changes(spark, data_dir)
-    table = KeyedTable(spark, root or new_run_dir(spark, "maintain_keyed_table"))
+    table = KeyedTable(
+        spark, root or new_run_dir(spark, "maintain_keyed_table"), ticker_folders_in_changes=False
+    )
     for b in _commits(changes):
         table.write_change_set(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
         table.compact(commits=1)

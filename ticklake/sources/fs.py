@@ -49,6 +49,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (such as ``_SUCCESS``)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
