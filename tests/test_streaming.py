@@ -81,3 +81,33 @@ def test_late_records_land(spark, scratch_dir):
     assert read_json_table(spark, paths.table).count() == 4
     await_all(start_json_append(spark, envelope_stream(spark, landing, max_files_per_trigger=1), paths, DRAIN))
     assert read_json_table(spark, paths.table).count() == 4
+
+
+def test_unfinished_commit_is_redone_after_a_crash(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    landing = land_envelopes(read_envelopes(spark, data), f"{scratch_dir}/landing", slices=3)
+    paths = IngestPaths(f"{scratch_dir}/cow")
+
+    def src():
+        return envelope_stream(spark, landing, max_files_per_trigger=1)
+
+    _run_batches(start_cow_upsert(spark, src(), paths, {"processingTime": "0 seconds"}), 1)
+    table = KeyedTable(spark, paths.table)
+    done = max(table.snapshots())
+    # Made-up leftovers of a write that died half-way: a folder without its commit marker.
+    junk = f"{paths.table}/snapshots/as_of={done + 1}/ticker=JUNK"
+    spark.createDataFrame([("x",)], "event_id string").write.mode("overwrite").parquet(junk)
+    import os
+
+    os.remove(f"{junk.removeprefix('file:')}/_SUCCESS")
+    await_all(start_cow_upsert(spark, src(), paths, DRAIN))
+    got = KeyedTable(spark, paths.table).read_compacted()
+    assert got.where(F.col("ticker") == "JUNK").count() == 0
+
+    ticks = decode_ticks(read_envelopes(spark, data)).where(F.col("event_id").isNotNull())
+    want = keyed_ops.latest_by_key(ticks.select("event_id", "ticker", "price", F.col("seq").alias("_seq")),
+                                   ("event_id",), ("_seq",))
+    cols = ["event_id", "ticker", "price", "_seq"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, want.select(*cols).collect()), key=repr
+    )
