@@ -54,6 +54,34 @@ def with_prior_max(
     )
 
 
+def with_prior_sum(
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows with a smaller ``order`` (0 for the first).
+
+    ``order`` values must be unique.
+    """
+    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket))
+    per_bucket = b.groupBy("_bucket").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(
+        "_bucket", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return (
+        b.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .join(F.broadcast(prefix), "_bucket")
+        .withColumn(out, F.col("_inside") + F.col("_before"))
+        .drop("_bucket", "_inside", "_before")
+    )
+
+
 def with_position(
     df: DataFrame, order: str, out: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
