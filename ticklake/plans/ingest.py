@@ -117,32 +117,27 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_after: int = 2, slic
     return json_rows(spark, p_json)
 
 
-def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_000_000,
-                    name: str = "ticks_preview") -> DataFrame:
-    """Print sink rows of the stream to the console; nothing is written to storage.
+def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_000_000) -> DataFrame:
+    """Print the stream's sink rows to the console; nothing is written to storage.
 
-    The same rows are kept in the in-memory table ``name`` so the caller can look at them.
+    Returns the same projection of the same records evaluated as a batch job (processing
+    times aside), so the caller can inspect what was printed without the driver holding
+    the rows.
     """
+    from ticklake.operators.records import decode_ticks as decode, project_ticks as project
     from ticklake.streaming.ingest import decoded_stream, sink_rows
 
     rows = sink_rows(decoded_stream(_source(spark, data_dir))).drop("seq")
-    ckpt = new_run_dir(spark, "console_preview")
     console = (
         rows.writeStream.format("console")
         .option("numRows", str(rows_per_batch))
         .option("truncate", "false")
-        .option("checkpointLocation", f"{ckpt}/console")
+        .option("checkpointLocation", f"{new_run_dir(spark, 'console_preview')}/checkpoint")
         .trigger(**DRAIN)
         .start()
     )
-    memory = (
-        rows.writeStream.format("memory").queryName(name)
-        .option("checkpointLocation", f"{ckpt}/memory")
-        .trigger(**DRAIN)
-        .start()
-    )
-    await_all([console, memory])
-    return spark.table(name)
+    await_all([console])
+    return project(decode(read_envelopes(spark, data_dir))).drop("seq")
 
 
 def streaming_latest_by_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
