@@ -111,3 +111,39 @@ def test_unfinished_commit_is_redone_after_a_crash(spark, data_root, scratch_dir
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
         map(tuple, want.select(*cols).collect()), key=repr
     )
+
+
+def test_start_position_is_saved_and_reused(spark, data_root, scratch_dir):
+    from ticklake.plans.ingest import start_position
+
+    data = f"{data_root}/sf0.001"
+    env = read_envelopes(spark, data)
+    lo, hi = env.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+    t0 = lo + (hi - lo) / 2
+    first = start_position(spark, data, "LATEST", t0.strftime("%Y-%m-%d %H:%M:%S.%f"), root=scratch_dir)
+    want = env.where(F.col("arrival_time") > F.lit(t0)).select("seq").distinct().count()
+    assert first.count() == want
+    # A restart asking for another start keeps the saved one and reads nothing new.
+    again = start_position(spark, data, "TRIM_HORIZON", None, root=scratch_dir)
+    assert again.count() == want
+    assert sorted(r.seq for r in again.select("seq").collect()) == sorted(
+        r.seq for r in env.where(F.col("arrival_time") > F.lit(t0)).select("seq").distinct().collect()
+    )
+
+
+def test_change_feed_survives_stops(spark, data_root, scratch_dir):
+    from ticklake.sources import read_keyed_changes
+    from ticklake.streaming.views import start_changes_feed
+
+    data = f"{data_root}/sf0.001"
+    changes = read_keyed_changes(spark, data)
+    changes_dir = f"{scratch_dir}/changes"
+    changes.write.partitionBy("_batch_id").parquet(changes_dir)
+    root = f"{scratch_dir}/feed"
+    after = 10
+    q = start_changes_feed(spark, changes_dir, root, after, {"processingTime": "0 seconds"}, 20)
+    _run_batches([q], 2)
+    await_all([start_changes_feed(spark, changes_dir, root, after, DRAIN, 20)])
+    got = {r._seq for r in spark.read.parquet(f"{root}/feed").select("_seq").collect()}
+    want = {r._seq for r in changes.where(F.col("_batch_id") > after).select("_seq").collect()}
+    assert got == want
