@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ticklake.operators.json_table import rewrite_layout, rows_from_lines
 from ticklake.plans import metrics

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.codec import decode_payload, encode_payload, wire_payload
-from ticklake.functions.time import epoch_millis
 from ticklake.operators.ordered import with_position
 from ticklake.operators.records import distinct_records
 from ticklake.session import stage
@@ -126,7 +125,6 @@ __all__ = [
     "candidates",
     "derive_updates",
     "encode_ticks",
-    "epoch_millis",
     "reconcile_log_to_stream",
     "route",
     "sample_events",

@@ -15,7 +15,7 @@ from ticklake.operators.json_table import read_json_table
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.functions.time import epoch_millis
 from ticklake.operators.records import decode_ticks
-from ticklake.plans.catalog import register_table, register_view
+from ticklake.plans.catalog import register_table
 from ticklake.schemas import CHANGE_COLUMNS, KEYED_COLUMNS
 from ticklake.session import new_run_dir
 from ticklake.sources import envelope_stream, envelope_stream_of, read_envelopes, read_keyed_changes

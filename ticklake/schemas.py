@@ -1,7 +1,6 @@
 """Fixed schemas of the tick pipeline's records and tables."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -113,7 +112,6 @@ CHECKPOINT = StructType(
 )
 
 __all__ = [
-    "BooleanType",
     "ENVELOPE",
     "WIRE_TICK",
     "DECODED_TICK",
