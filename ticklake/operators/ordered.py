@@ -16,16 +16,18 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
 def _bucket(df: DataFrame, order: str, rows_per_bucket: int) -> Column:
-    """Bucket number of each row: equal-width ranges of ``order``, one pass for the bounds."""
-    stats = df.agg(
-        F.struct(
-            F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-        )
-    ).scalar()
-    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
-    buckets = F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1))
-    width = (hi - lo + F.lit(1)).cast("double") / buckets
-    return F.floor((F.col(order) - lo).cast("double") / width).cast("bigint")
+    """Bucket number of each row: equal-width ranges of ``order``.
+
+    The bounds are one aggregate row (smallest and greatest order value, row count) fetched
+    before the plan is built, so the bucket expression holds plain values; as a scalar
+    subquery it would be repeated in every operator that uses the bucket.
+    """
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    if lo is None:
+        return F.lit(0).cast("bigint")
+    buckets = max(1, -(-n // rows_per_bucket))
+    width = (hi - lo + 1) / buckets
+    return F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(width)).cast("bigint")
 
 
 def with_prior_max(

@@ -54,12 +54,17 @@ def sample_events(
     ``floor(u_i * N)``. Draws and candidates meet in an equi-join on the position. With
     ``n=None`` there are as many draws as candidates.
     """
-    cand = with_position(stage(candidates(log), "sample_candidates"), "line_id", "_pos")
-    total = cand.agg(F.count(F.lit(1))).scalar()
+    staged = stage(candidates(log), "sample_candidates")
+    total = staged.count()
+    if total == 0:
+        return staged.select(
+            F.lit(None).cast("bigint").alias("draw"), "line_id", "event_id", "ticker", "line"
+        ).limit(0)
+    cand = with_position(staged, "line_id", "_pos")
     ids = cand.select(F.col("_pos").alias("id")) if n is None else spark.range(n)
     draws = ids.select(
         F.col("id").alias("draw"),
-        F.floor(_uniform(seed, F.col("id"), "pick") * total).cast("bigint").alias("_pos"),
+        F.floor(_uniform(seed, F.col("id"), "pick") * F.lit(total)).cast("bigint").alias("_pos"),
     )
     return draws.join(cand, "_pos").select("draw", "line_id", "event_id", "ticker", "line")
 
