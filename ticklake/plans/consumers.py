@@ -9,14 +9,17 @@ from ticklake.sources import read_checkpoints, read_envelopes
 
 
 def resume_from_checkpoints(spark: SparkSession, data_dir: str, consumer: str = "json") -> DataFrame:
+    """Records a consumer reads next after restarting from its newest usable checkpoint per shard."""
     return ops.resume_from_checkpoints(
         read_envelopes(spark, data_dir), read_checkpoints(spark, data_dir), consumer
     )
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer and shard: saved position, pending records and the oldest pending arrival."""
     return ops.consumer_lag(read_envelopes(spark, data_dir), read_checkpoints(spark, data_dir))
 
 
 def checkpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer: completed and failed checkpoints, shards covered, longest gap, latest success."""
     return ops.checkpoint_health(read_checkpoints(spark, data_dir))

@@ -35,6 +35,7 @@ def _source(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
 
 
 def json_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rows of a JSON table written by the append sink, read back with their ticker partitions."""
     return read_json_table(spark, paths.table)
 
 
@@ -141,12 +142,14 @@ def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_
 
 
 def streaming_latest_by_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drain the stream through a stateful per-key latest view; return the final result."""
     root = root or new_run_dir(spark, "streaming_latest_by_key")
     await_all([views.start_latest_by_key(_source(spark, data_dir), root, DRAIN)])
     return views.read_latest_by_key(spark, root)
 
 
 def streaming_row_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drain the stream through running per-ticker totals; return the newest full result."""
     root = root or new_run_dir(spark, "streaming_row_count")
     await_all([views.start_row_count(_source(spark, data_dir), root, DRAIN)])
     return views.read_row_count(spark, root)

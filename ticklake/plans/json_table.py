@@ -23,14 +23,17 @@ def discover_json_table(spark: SparkSession, data_dir: str, view: str = JSON_VIE
 
 
 def json_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines written more than once within a partition of the JSON table, with copies and files."""
     return ops.replayed_lines(read_json_lines(spark, data_dir))
 
 
 def json_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A de-duplicated current view of the JSON table: newest row per event_id by processing time."""
     return ops.latest_by_processing_time(ops.rows_from_lines(read_json_lines(spark, data_dir)))
 
 
 def json_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small-file measures per partition: visible files, lines, most and mean lines per file, hidden files."""
     return ops.file_stats(read_json_lines(spark, data_dir))
 
 

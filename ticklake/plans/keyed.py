@@ -65,18 +65,22 @@ def expire_history(
 
 
 def stamp_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current row's writing commit and its stamp as epoch milliseconds."""
     return ops.stamp_commit(read_keyed_changes(spark, data_dir))
 
 
 def key_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: versions, first and last commit, price and ticker, and whether it changed ticker."""
     return ops.key_version_history(read_keyed_changes(spark, data_dir))
 
 
 def moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive versions of a key whose tickers differ (stale rows for a per-partition upsert)."""
     return ops.moved_keys(read_keyed_changes(spark, data_dir))
 
 
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions whose event time is older than their predecessor's although they win."""
     return ops.out_of_order_updates(read_keyed_changes(spark, data_dir))
 
 
@@ -93,6 +97,7 @@ def snapshot_diff(
 
 
 def ro_view_backlog(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Per ticker: current rows, and those the compacted view at ``n`` lacks or holds in an older version."""
     return ops.ro_view_backlog(read_keyed_changes(spark, data_dir), n)
 
 

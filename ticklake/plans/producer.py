@@ -50,12 +50,14 @@ def publish_updates(
 
 
 def reconcile_log_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved log line with the number of distinct stream records carrying it exactly."""
     return ops.reconcile_log_to_stream(
         read_producer_log(spark, data_dir), read_envelopes(spark, data_dir)
     )
 
 
 def encode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed rows in the wire format, routed by event_id, ready to replay into a stream."""
     return ops.encode_ticks(read_keyed_changes(spark, data_dir))
 
 

@@ -21,6 +21,7 @@ from ticklake.sources import read_json_lines, read_keyed_changes
 
 
 def keyed_views(changes: DataFrame, compacted_upto: int | Column | None = None) -> dict[str, DataFrame]:
+    """Latest rows per key (copy-on-write view) and as of ``compacted_upto`` (read-optimized view)."""
     both = latest_as_of(changes, {"cow": None, "ro": compacted_upto})
     return {
         COW_TABLE: both.where(F.col("cow").isNotNull()).select(
@@ -35,6 +36,7 @@ def keyed_views(changes: DataFrame, compacted_upto: int | Column | None = None)
 def output_tables(
     spark: SparkSession, data_dir: str, compacted_upto: int | None = None
 ) -> dict[str, DataFrame]:
+    """The three output tables of a data folder, by name."""
     tables = {JSON_TABLE: rows_from_lines(read_json_lines(spark, data_dir))}
     tables.update(keyed_views(read_keyed_changes(spark, data_dir), compacted_upto))
     return tables
@@ -43,4 +45,5 @@ def output_tables(
 def keyed_output_tables(
     spark: SparkSession, data_dir: str, compacted_upto: int | None = None
 ) -> dict[str, DataFrame]:
+    """The two keyed views of a data folder, by name."""
     return keyed_views(read_keyed_changes(spark, data_dir), compacted_upto)

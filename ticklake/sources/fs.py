@@ -17,6 +17,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -56,6 +57,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it does not exist."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return None

@@ -22,6 +22,7 @@ PRODUCER_LOG = "producer_log"
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """The Parquet dataset of ``table`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
