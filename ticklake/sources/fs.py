@@ -36,18 +36,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the small file at ``path`` with ``text`` (written aside, then renamed)."""
+    """Create the small file ``path`` holding ``text`` (written aside, then renamed).
+
+    Files are written once; an existing file is never replaced.
+    """
+    import uuid
+
     fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -80,3 +86,33 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The finished attempt of a write-once folder: ``folder/attempt=<id>`` with ``_SUCCESS``.
+
+    Each try of a commit writes into a fresh attempt folder; an attempt that died half-way
+    has no marker and is ignored (and left in place).
+    """
+    for name in list_dirs(spark, folder):
+        if name.startswith("attempt=") and committed(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh attempt folder for one try of writing ``folder``."""
+    import uuid
+
+    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """``{n: finished attempt}`` for the write-once folders ``root/<prefix>=n``."""
+    out = {}
+    for name in list_dirs(spark, root):
+        if name.startswith(prefix + "="):
+            attempt = committed_attempt(spark, f"{root}/{name}")
+            if attempt is not None:
+                out[int(name.split("=", 1)[1])] = attempt
+    return out

@@ -79,9 +79,20 @@ def _rejects(decoded: DataFrame, keyed: bool) -> DataFrame:
 
 
 def _quarantine(decoded: DataFrame, folder: str, batch_id: int, keyed: bool) -> None:
+    """Write a micro-batch's rejects once, into a fresh attempt folder of that batch."""
     path = f"{folder}/batch={batch_id}"
-    if not fs.committed(decoded.sparkSession, path):
-        _rejects(decoded, keyed).write.mode("overwrite").parquet(path)
+    if fs.committed_attempt(decoded.sparkSession, path) is None:
+        _rejects(decoded, keyed).write.mode("errorifexists").parquet(fs.new_attempt(path))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records kept by a keyed sink: the finished attempt of every micro-batch."""
+    paths = list(fs.committed_folders(spark, folder, "batch").values())
+    if not paths:
+        return spark.createDataFrame(
+            [], "seq bigint, shard int, partition_key string, payload string, reason string"
+        )
+    return spark.read.parquet(*paths).select("seq", "shard", "partition_key", "payload", "reason")
 
 
 @dataclass

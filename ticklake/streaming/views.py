@@ -13,16 +13,20 @@ from ticklake.streaming.ingest import decoded_stream
 
 
 def _append_once(folder: str):
-    """foreachBatch writer: each micro-batch to its own folder, skipped if already written."""
+    """foreachBatch writer: each micro-batch once, into a fresh attempt folder of that batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{folder}/batch={batch_id}"
-        if not fs.committed(batch.sparkSession, path):
-            batch.write.mode("overwrite").parquet(path)
+        if fs.committed_attempt(batch.sparkSession, path) is None:
+            batch.write.mode("errorifexists").parquet(fs.new_attempt(path))
 
     return write
 
 
+def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
+    return fs.committed_folders(spark, folder, "batch")
+
+
 def start_latest_by_key(
     envelopes: DataFrame, root: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -48,7 +52,10 @@ def start_latest_by_key(
 
 def read_latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The running result: newest update of each key."""
-    updates = spark.read.parquet(f"{root}/updates")
+    paths = list(_finished(spark, f"{root}/updates").values())
+    if not paths:
+        return spark.createDataFrame([], "event_id string, ticker string, price double, event_time bigint, seq bigint")
+    updates = spark.read.parquet(*paths).select("event_id", "ticker", "price", "event_time", "seq")
     return latest_by_key(updates, ("event_id",), ("seq",)).select(
         "event_id", "ticker", "price", "event_time", "seq"
     )
@@ -72,11 +79,10 @@ def start_row_count(envelopes: DataFrame, root: str, trigger: dict | None = None
 
 def read_row_count(spark: SparkSession, root: str) -> DataFrame:
     """The full result of the newest trigger."""
-    batches = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, f"{root}/results")
-               if fs.committed(spark, f"{root}/results/{d}")]
+    batches = _finished(spark, f"{root}/results")
     if not batches:
         return spark.createDataFrame([], "ticker string, records bigint, avg_delay_ms double")
-    return spark.read.parquet(f"{root}/results/batch={max(batches)}")
+    return spark.read.parquet(batches[max(batches)]).select("ticker", "records", "avg_delay_ms")
 
 
 def start_changes_feed(
