@@ -38,6 +38,7 @@ CASES = {
     "commit_latency": (metrics.commit_latency, sql.COMMIT_LATENCY),
     "end_to_end_latency": (metrics.end_to_end_latency, sql.END_TO_END_LATENCY),
     "sink_comparison": (metrics.sink_comparison, sql.SINK_COMPARISON),
+    "table_freshness": (metrics.table_freshness, sql.TABLE_FRESHNESS),
     "partition_stats": (metrics.partition_stats, sql.PARTITION_STATS),
     "negative_latency_rows": (metrics.negative_latency_rows, sql.NEGATIVE_LATENCY_ROWS),
     "exact_latency_quantiles": (metrics.exact_latency_quantiles, sql.EXACT_LATENCY_QUANTILES),

@@ -415,3 +415,9 @@ SELECT consumer, count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
   max(gap) AS max_gap_seconds,
   max(checkpointed_at) FILTER (WHERE status = 'COMPLETED') AS last_completed
 FROM g GROUP BY consumer"""
+TABLE_FRESHNESS = f"""WITH {OUTPUT_TABLES},
+s AS (SELECT epoch_us(max(arrival_time)) // 1000 AS newest FROM tick_envelopes)
+SELECT n.table_name, count(t.table_name) AS rows, max(t.event_time) AS newest_event_ms,
+  max(t.processing_time) AS newest_processing_ms, any_value(s.newest) AS stream_newest_arrival_ms,
+  any_value(s.newest) - max(t.processing_time) AS staleness_ms
+FROM names n CROSS JOIN s LEFT JOIN t USING (table_name) GROUP BY n.table_name"""
