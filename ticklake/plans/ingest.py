@@ -162,6 +162,7 @@ def streaming_changes_feed(spark: SparkSession, data_dir: str, after: int = -1,
     changes_dir = f"{root}/changes"
     (
         read_keyed_changes(spark, data_dir)
+        .repartitionByRange("_batch_id", "_seq")
         .write.partitionBy("_batch_id")
         .mode("errorifexists")
         .parquet(changes_dir)
@@ -190,7 +191,10 @@ def upsert_deferred(spark: SparkSession, data_dir: str, root: str | None = None)
         "_batch_id", "event_id", "ticker", "price",
         epoch_millis("event_time").alias("event_time"), "_seq",
     )
-    batched.write.partitionBy("_batch_id").mode("errorifexists").parquet(f"{root}/changes")
+    # Contiguous batches per task keep the files per batch few; the key splits a busy hour.
+    batched.repartitionByRange("_batch_id", "event_id").write.partitionBy("_batch_id").mode(
+        "errorifexists"
+    ).parquet(f"{root}/changes")
     return spark.read.parquet(f"{root}/changes").select(
         F.col("_batch_id").cast("bigint").alias("_batch_id"),
         "event_id", "ticker", "price", "event_time", "_seq",
