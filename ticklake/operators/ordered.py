@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucket(df: DataFrame, order: str, rows_per_bucket: int) -> Column:
+def order_bounds(df: DataFrame, order: str) -> tuple:
+    """Smallest and greatest ``order`` value and the row count, as one aggregate row."""
+    return tuple(df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first())
+
+
+def _bucket(
+    df: DataFrame, order: str, rows_per_bucket: int, bounds: tuple | None = None
+) -> Column:
     """Bucket number of each row: equal-width ranges of ``order``.
 
-    The bounds are one aggregate row (smallest and greatest order value, row count) fetched
-    before the plan is built, so the bucket expression holds plain values; as a scalar
-    subquery it would be repeated in every operator that uses the bucket.
+    The bounds (see ``order_bounds``) are fetched before the plan is built, so the bucket
+    expression holds plain values; as a scalar subquery it would be repeated in every
+    operator that uses the bucket.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
     if lo is None:
         return F.lit(0).cast("bigint")
     buckets = max(1, -(-n // rows_per_bucket))
@@ -62,12 +69,14 @@ def with_prior_sum(
     value: str,
     out: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows with a smaller ``order`` (0 for the first).
 
-    ``order`` values must be unique.
+    ``order`` values must be unique. ``bounds`` may pass ``order_bounds(df, order)`` when
+    the caller has it already.
     """
-    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket))
+    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket, bounds))
     per_bucket = b.groupBy("_bucket").agg(F.sum(value).alias("_bsum"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
