@@ -35,3 +35,22 @@ def test_projection_to_sink_rows_adds_no_shuffle_after_decoding(spark, data_root
     before = plan_text(ticks).count("Exchange")
     after = plan_text(project_ticks(ticks)).count("Exchange")
     assert after == before
+
+
+def test_latest_by_key_is_an_aggregate_not_a_window(spark, data_root):
+    from ticklake.plans import keyed
+
+    df = keyed.latest_by_key(spark, f"{data_root}/sf0.001")
+    df.collect()
+    text = plan_text(df)
+    assert "Window" not in text
+    assert "Aggregate" in text and "partial_max_by" in text
+
+
+def test_keyed_views_share_one_shuffle(spark, data_root):
+    from ticklake.plans import metrics
+
+    df = metrics.sink_comparison(spark, f"{data_root}/sf0.001")
+    df.collect()
+    text = plan_text(df)
+    assert "ReusedExchange" in text
