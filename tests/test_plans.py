@@ -54,3 +54,17 @@ def test_keyed_views_share_one_shuffle(spark, data_root):
     df.collect()
     text = plan_text(df)
     assert "ReusedExchange" in text
+
+
+def test_hot_keys_is_a_distributed_top_k(spark, data_root):
+    df = stream.hot_keys(spark, f"{data_root}/sf0.001")
+    assert "TakeOrderedAndProject" in plan_text(df)
+
+
+def test_positions_are_broadcast_to_the_stream(spark, data_root):
+    from ticklake.plans import consumers
+
+    df = consumers.resume_from_checkpoints(spark, f"{data_root}/sf0.001")
+    df.collect()
+    text = plan_text(df)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
