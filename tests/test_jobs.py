@@ -48,3 +48,20 @@ def test_unknown_sink_is_rejected(spark, data_root, scratch_dir):
     src = envelope_stream_of(spark, f"{data_root}/sf0.001")
     with pytest.raises(ValueError):
         start_ingest(spark, src, "parquet", IngestPaths(scratch_dir))
+
+
+def test_json_ingest_registers_a_catalog_table(spark, data_root, scratch_dir):
+    from ticklake.plans.ingest import ingest_json_append
+
+    rows = ingest_json_append(spark, f"{data_root}/sf0.001", root=scratch_dir)
+    by_name = spark.table("ticklake.ticks_json")
+    assert by_name.count() == rows.count() > 0
+    assert {"event_id", "ticker", "price", "event_time", "processing_time"} <= set(by_name.columns)
+
+
+def test_console_sink_runs(spark, data_root, scratch_dir):
+    src = envelope_stream_of(spark, f"{data_root}/sf0.001")
+    queries = start_ingest(spark, src, "print", IngestPaths(scratch_dir), {"availableNow": True})
+    for q in queries:
+        q.awaitTermination(120)
+        assert q.exception() is None
