@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A text's k-mers are dealt by hash to 2^PART_BITS parts; each part's least one is selected.
-PART_BITS = 6
+#: K-mers selected from each text.
+SELECTED = 64
+#: A k-mer's place in the text (its number modulo 2^PLACE_BITS) fills the low bits of its hash.
+PLACE_BITS = 24
+_PLACE = (1 << PLACE_BITS) - 1
 
 
-def _part(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 64 - PART_BITS)
+def _placed(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.cast("long").bitwiseAND(F.lit(_PLACE)))
 
 
 def add_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     """Add ``into``: an array of integers that describes the whole text.
 
     K-mers are three words that follow each other (words end at a space). Each is numbered by
-    how often it occurred before, so repeats count. Of each part the k-mer with the least hash is
-    selected; each selected one is paired with that of the next part, the pair keeps the order
-    in which both stand in the text, and its hash is one element. Moved passages therefore change
-    the fingerprint although the set of words stays the same.
+    how often it occurred before, so repeats count. The ``SELECTED`` ones with the least hashes
+    are put back in the order of the text, and each pair of neighbours is hashed to one element.
+    Moved passages therefore change the fingerprint although the set of words stays the same.
 
     Equal texts have equal fingerprints; a null text counts as empty. Each row stands for itself,
     so repeated rows and ids don't matter.
@@ -28,25 +30,23 @@ def add_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     words = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), " "), lambda word: F.xxhash64(word))
     df = df.withColumn("_words", words)
     df = df.withColumn("_kmers", F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))))
-    repeats = F.size(F.array_distinct("_kmers")) < F.size("_kmers")
-    placed = F.sort_array(F.transform("_kmers", lambda k, i: F.struct(k.alias("kmer"), i.alias("at"))))
-    df = df.withColumn("_sorted", F.when(repeats, placed)).withColumn("_hashes", F.transform("_sorted", lambda x: x["kmer"]))
-    # In sorted order a k-mer's number is its distance from the first equal one.
-    before = lambda x, i: F.when(F.get("_hashes", i - 1) == x["kmer"], i + 1 - F.array_position("_hashes", x["kmer"])).otherwise(0)
-    hashed = lambda kmer, number, at: F.struct(F.xxhash64(kmer, number.cast("long")).alias("hash"), at.alias("at"))
-    numbered = F.when(F.col("_sorted").isNull(), F.transform("_kmers", lambda k, i: hashed(k, F.lit(0), i))).otherwise(
-        F.transform("_sorted", lambda x, i: hashed(x["kmer"], before(x, i), x["at"]))
-    )
-    df = df.withColumn("_numbered", F.sort_array(numbered))
-    first = lambda x, i: (i == 0) | (_part(x["hash"]) != _part(F.get("_numbered", i - 1)["hash"]))
-    df = df.withColumn("_least", F.filter("_numbered", first))
-
-    def pair(x: Column, i: Column) -> Column:
-        other = F.coalesce(F.get("_least", i + 1), F.get("_least", F.lit(0)))
-        return F.when(x["at"] <= other["at"], F.hash(x["hash"], other["hash"])).otherwise(F.hash(other["hash"], x["hash"], F.lit(1)))
-
-    df = df.withColumn(into, F.transform("_least", pair))
-    return df.drop("_words", "_kmers", "_sorted", "_hashes", "_numbered", "_least")
+    df = df.withColumn("_sorted", F.sort_array(F.transform("_kmers", _placed)))
+    # Equal k-mers stand next to each other now, the first in the text first.
+    df = df.withColumn("_hashes", F.when(
+        F.size(F.array_distinct("_kmers")) < F.size("_kmers"), F.transform("_sorted", lambda x: F.shiftright(x, PLACE_BITS))
+    ))
+
+    def numbered(x: Column, i: Column) -> Column:
+        number = i + 1 - F.array_position("_hashes", F.shiftright(x, PLACE_BITS))
+        repeats = F.get("_hashes", i - 1) == F.get("_hashes", i)
+        return F.when(repeats, _placed(F.xxhash64(F.get("_hashes", i), number), x)).otherwise(x)
+
+    counted = F.when(F.col("_hashes").isNull(), F.col("_sorted")).otherwise(F.sort_array(F.transform("_sorted", numbered)))
+    by_place = lambda x: F.shiftleft(x, 64 - PLACE_BITS).bitwiseOR(F.shiftrightunsigned(x, PLACE_BITS))
+    df = df.withColumn("_least", F.sort_array(F.transform(F.slice(counted, 1, SELECTED), by_place)))
+    kmer = lambda x: F.shiftleft(x, PLACE_BITS)
+    df = df.withColumn(into, F.transform("_least", lambda x, i: F.hash(kmer(x), kmer(F.get("_least", i + 1)))))
+    return df.drop("_words", "_kmers", "_sorted", "_hashes", "_least")
 
 
 def likeness(a: str, b: str) -> Column:
