@@ -103,7 +103,8 @@ def delete_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, doc_i
     removed = stretches.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     removed = stage(removed.withColumnRenamed("row", "_row"), "line_stretches")
 
-    marked = documents.drop("removed").withColumn("_row", key).join(removed, "_row", "left").drop("_row")
+    # What is removed grows with the documents, so it is never broadcast.
+    marked = documents.drop("removed").withColumn("_row", key).join(removed.hint("merge"), "_row", "left").drop("_row")
     split = marked.withColumn("_lines", F.when(F.col("removed").isNotNull(), F.split(text, "\n")))
     ends = F.concat(F.array(F.lit(-1)), F.col("removed.end"))
     starts = F.concat(F.col("removed.start"), F.array(F.size("_lines")))
