@@ -79,9 +79,11 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     nearby = stage(_with_next(documents), "next_documents")
     printed = order_minhash.add_fingerprint(documents, "text", "print")
     printed = stage(printed.select("doc_id", "print"), "fingerprints")
-    # Only as much of the next text travels as the edit takes.
-    begun = documents.withColumnRenamed("doc_id", "next_id").join(nearby, "next_id").select("doc_id", "next_id", "cut", F.expr("substring(text, 1, cast(cut as int))").alias("new"))
-    edited = documents.join(begun, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
+    # Both joins read one shuffle of the texts; of the next text only what the edit takes travels on.
+    wanted = nearby.select(F.col("doc_id").alias("edits"), F.col("next_id").alias("doc_id"), "cut")
+    new = F.expr("substring(text, 1, cast(cut as int))").alias("new")
+    begun = documents.join(wanted.hint("merge"), "doc_id").select(F.col("edits").alias("doc_id"), F.col("doc_id").alias("next_id"), "cut", new)
+    edited = documents.join(begun.hint("merge"), "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
     edited = edited.withColumn("edited", F.concat(F.expr("substring(text, 1, cast(n_chars - cut as int))"), "new"))
     edited = edited.select("doc_id", "next_id", "n_chars", "edited", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     edited = order_minhash.add_fingerprint(edited, "edited", "edited_print").drop("edited")
