@@ -59,35 +59,41 @@ def weighted_shingles(text: str | None, rarity: np.ndarray) -> tuple[np.ndarray,
     return distinct, times * (sums[first + size] - sums[first]) / size
 
 
-def _uniform(hashes: np.ndarray, number: int) -> np.ndarray:
-    return ((mix(hashes + np.uint64(number * 0x632BE59BD9B4E019 % 2**64)) >> np.uint64(11)) + 0.5) / 2.0**53
+#: For each part of a signature, all parts in a random order of its own.
+_LENDERS = np.random.default_rng(11).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
 
 
-def _samples(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Improved consistent weighted sampling: each shingle's rank (least wins) and its token."""
-    r = -np.log(_uniform(hashes, 1) * _uniform(hashes, 2))
-    c = -np.log(_uniform(hashes, 3) * _uniform(hashes, 4))
-    b = _uniform(hashes, 5)
-    t = np.floor(np.log(weights) / r + b)
-    return np.log(c) - r * (t - b) - r, mix(hashes + t.astype(np.int64).astype(np.uint64))
+def _uniforms(hashes: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers between 0 and 1 for each hash."""
+    mixed = mix(hashes + np.uint64(number * 0x632BE59BD9B4E019 % 2**64))
+    return ((mixed >> np.uint64(32)) + 0.5) / 2.0**32, ((mixed & np.uint64(0xFFFFFFFF)) + 0.5) / 2.0**32
 
 
-def signature(shingles: np.ndarray, weights: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """``size`` weighted samples: one from each part of the shingles, dealt by hash.
+def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted samples, one from each of BANDS x ROWS parts to which shingles are dealt by hash.
 
-    Parts that got no shingle, as happens in short texts, take a sample of all of them.
+    In each part improved consistent weighted sampling gives a shingle a rank, of which the least
+    wins, and a token that also depends on its weight. Parts without a shingle, as in short
+    texts, borrow the sample of another part; which one is tried first doesn't depend on the text.
     """
-    part = (mix(shingles + np.uint64(99)) % np.uint64(size)).astype(np.int64)
-    rank, token = _samples(shingles, weights)
-    order = np.lexsort((rank, part))
-    filled, first = np.unique(part[order], return_index=True)
-    out = np.zeros(size, np.uint64)
-    out[filled] = token[order[first]]
-    empty = np.setdiff1d(np.arange(size), filled)
-    if len(empty):
-        seeds = mix(empty.astype(np.uint64) + np.uint64(1_000))
-        rank, token = _samples(mix(shingles[None, :] ^ seeds[:, None]), weights[None, :])
-        out[empty] = token[np.arange(len(empty)), rank.argmin(axis=1)]
+    size = BANDS * ROWS
+    a, b = _uniforms(shingles, 1)
+    r = -np.log(a * b)
+    a, b = _uniforms(shingles, 2)
+    c = -np.log(a * b)
+    part, b = _uniforms(shingles, 3)
+    part = (part * size).astype(np.int64)
+    t = np.floor(np.log(weights) / r + b)
+    order = np.lexsort((np.log(c) - r * (t - b + 1), part))
+    part = part[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    best = order[first]
+    out, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
+    out[part[first]] = mix(shingles[best] + t[best].astype(np.int64).astype(np.uint64))
+    filled[part[first]] = True
+    empty = np.flatnonzero(~filled)
+    lenders = _LENDERS[empty]
+    out[empty] = out[lenders[np.arange(len(empty)), filled[lenders].argmax(axis=1)]]
     return out
 
 
