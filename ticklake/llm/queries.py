@@ -30,9 +30,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda uri: F.regexp_extract(uri, "<urn:capture:(-?[0-9]+):", 1).cast("long")
     return captures.select(
         page("capture_id").alias("page_id"),
-        F.when(F.col("type") == "revisit", length).otherwise(F.octet_length("response.payload")).cast("long").alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", length).otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),
         F.when(F.col("type") == "revisit", F.substring_index("response.payload_digest", ":", -1))
-        .otherwise(F.sha2("response.payload", 256)).alias("payload_digest"),
+        .otherwise(F.col("response.payload_sha256")).alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "target_uri",
         F.substring_index(F.trim(F.regexp_replace("metadata.content", r"\s+", " ")), " ", -1).alias("metadata_page_id"),
     )

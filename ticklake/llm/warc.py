@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ RECORDS_PER_FILE = 10_000
 _RECORD_COLUMNS = {
     "record_id": "string", "type": "string", "concurrent_to": "array<string>", "target_uri": "string",
     "refers_to": "string", "payload_digest": "string", "http_headers": "string", "payload": "binary",
+    "payload_bytes": "long", "payload_sha256": "string",
 }
 _CRLF = "\r\n"
 
@@ -53,7 +55,7 @@ def write_captures(pages: DataFrame, path: str, page_id: str, url: str, payload:
         .where("copies > 1").select("digest", "first")
     )
     # A written table on this side lets Spark split the pages that share one payload.
-    written = captures.join(stage(shared, "warc_shared"), "digest", "left")
+    written = captures.join(stage(shared, "warc_shared").hint("merge"), "digest", "left")
 
     response = F.concat("key", F.lit(":response>"))
     again = F.col("first") != F.col("key")
@@ -92,7 +94,7 @@ def _parse(record: bytes) -> tuple | None:
         http = start.decode("utf-8", "replace")
     return (
         one("warc-record-id"), one("warc-type"), headers.get("warc-concurrent-to", []), one("warc-target-uri"),
-        one("warc-refers-to"), one("warc-payload-digest"), http, block,
+        one("warc-refers-to"), one("warc-payload-digest"), http, block, len(block), hashlib.sha256(block).hexdigest(),
     )
 
 
@@ -139,7 +141,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     that name none, or one that isn't there, belong to no capture. A record id that occurs
     again (a copied archive) counts once. A capture without a request has a null there.
     Columns: capture_id, type, target_uri, refers_to, response (http_headers, payload_digest,
-    payload), request (record_id, http_headers) and metadata (record_id, content).
+    payload, payload_bytes, payload_sha256: the last two as read), request (record_id, http_headers) and metadata (record_id, content).
     """
     records = records.where(F.col("record_id").isNotNull())
     beside = records.where(F.col("type").isin("request", "metadata")).select(
@@ -152,7 +154,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     main = records.where(F.col("type").isin("response", "revisit")).select(
         F.col("record_id").alias("capture_id"), "type", "target_uri", "refers_to",
-        F.struct("http_headers", "payload_digest", "payload").alias("response"),
+        F.struct("http_headers", "payload_digest", "payload", "payload_bytes", "payload_sha256").alias("response"),
     )
     once = Window.partitionBy("capture_id").orderBy("type", "target_uri")
     main = main.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy")
