@@ -114,3 +114,16 @@ def test_encoded_payload_decodes_back(spark):
     assert all(r.reject_reason is None for r in back)
     first = enc.where(F.col("source_id") == "k1").first().payload
     assert first == '{"event_id":"k1","event_time":"2024-01-01T00:00:07.179000","ticker":"AAPL","price":12.5}'
+
+
+def test_malformed_json_is_no_object(spark):
+    # Made-up payloads that lenient JSON readers accept.
+    cases = ["{'event_id': 'a'}", '{"event_id": "a"} xyz', '{"event_id": "a"}{"event_id": "b"}', '{"price": NaN}', "{oops", "", "null", "[]"]
+    rows = decode(spark, cases)
+    assert {p: rows[p].reject_reason for p in cases} == dict.fromkeys(cases, "not_object")
+
+
+def test_a_final_newline_makes_values_invalid(spark):
+    payload = '{"price": "3.5\\n"}'
+    assert decode(spark, [payload])[payload].reject_reason == "bad_price"
+    assert spark.range(1).select(parse_commit_time(F.lit("20250602000000000\n"))).first()[0] is None

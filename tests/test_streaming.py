@@ -9,7 +9,7 @@ from ticklake.operators.json_table import read_json_table
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.operators.records import decode_ticks
 from ticklake.plans.ingest import _run_batches
-from ticklake.sources import envelope_stream, read_envelopes
+from ticklake.sources import envelope_stream, envelope_stream_of, read_envelopes
 from ticklake.streaming.ingest import IngestPaths, await_all, start_cow_upsert, start_json_append
 from ticklake.streaming.landing import land_envelopes
 
@@ -147,3 +147,31 @@ def test_change_feed_survives_stops(spark, data_root, scratch_dir):
     got = {r._seq for r in spark.read.parquet(f"{root}/feed").select("_seq").collect()}
     want = {r._seq for r in changes.where(F.col("_batch_id") > after).select("_seq").collect()}
     assert got == want
+
+
+def test_table_of_many_files_with_a_straggler_is_ingested_whole(spark, data_root, scratch_dir):
+    """Four files, and one record that arrives two hours behind the others, made up here."""
+    source = read_envelopes(spark, f"{data_root}/sf0.001").dropDuplicates(["seq"])
+    newest = source.orderBy(F.desc("arrival_time")).limit(1)
+    late = newest.select(
+        (F.col("seq") + 1_000_000).alias("seq"), "shard", "partition_key", "payload",
+        (F.col("arrival_time") - F.expr("INTERVAL 2 HOURS")).alias("arrival_time"),
+    )
+    source.repartition(4).write.parquet(f"{scratch_dir}/tick_envelopes.parquet")
+    late.write.mode("append").parquet(f"{scratch_dir}/tick_envelopes.parquet")
+    paths = IngestPaths(f"{scratch_dir}/out")
+    stream = envelope_stream_of(spark, scratch_dir, max_files_per_trigger=1)
+    await_all(start_json_append(spark, stream, paths, DRAIN))
+    landed = spark.read.json(paths.table).count() + spark.read.parquet(paths.quarantine).count()
+    assert landed == source.count() + 1
+
+
+def test_older_record_in_a_later_batch_does_not_win(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir)
+    row = lambda seq, ticker: spark.createDataFrame(
+        [("k", ticker, 1.0, 0, 0, "20250602000000000", seq)],
+        "event_id string, ticker string, price double, event_time long, processing_time long, _commit_time string, _seq long",
+    )
+    table.upsert(row(10, ""), 0)
+    table.upsert(row(5, "KVRA"), 1)
+    assert [(r._seq, r.ticker) for r in table.read_compacted().collect()] == [(10, "")]

@@ -90,6 +90,6 @@ def parse_commit_time(stamp: Column | str) -> Column:
         part(15, 3), F.lit("Z"),
     )
     parsed = iso.try_cast("timestamp")
-    return F.when(s.rlike("^[0-9]{17}$"), F.unix_millis(parsed)).otherwise(
+    return F.when(s.rlike(r"^[0-9]{17}\z"), F.unix_millis(parsed)).otherwise(
         F.lit(None).cast("bigint")
     )

@@ -67,16 +67,15 @@ def read_compacted(changes: DataFrame, n: int | None = None) -> DataFrame:
 
 
 def merge_latest(
-    base: DataFrame, pending: DataFrame, keys: Sequence[str] = KEY, one_per_key: bool = False
+    base: DataFrame, pending: DataFrame, keys: Sequence[str] = KEY
 ) -> DataFrame:
     """Base rows with every key that has pending changes replaced by its last change.
 
     The anti join needs only the pending keys, repeated or not, so it reads them without
     aggregating; adaptive execution broadcasts them when they turn out small at run time,
-    otherwise both sides shuffle on the key. ``one_per_key`` states that ``pending``
-    already holds at most one row per key (a single change set), which skips reducing it.
+    otherwise both sides shuffle on the key.
     """
-    newest = pending if one_per_key else latest_by_key(pending, keys)
+    newest = latest_by_key(pending, keys)
     kept = base.join(pending.select(*keys), list(keys), "left_anti")
     return kept.unionByName(newest.select(*base.columns))
 

@@ -118,7 +118,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_after: int = 2, slic
     return json_rows(spark, p_json)
 
 
-def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_000_000) -> DataFrame:
+def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the stream's sink rows to the console; nothing is written to storage.
 
     Returns the same projection of the same records evaluated as a batch job (processing
@@ -126,12 +126,12 @@ def console_preview(spark: SparkSession, data_dir: str, rows_per_batch: int = 1_
     the rows.
     """
     from ticklake.operators.records import decode_ticks as decode, project_ticks as project
-    from ticklake.streaming.ingest import decoded_stream, sink_rows
+    from ticklake.streaming.ingest import ALL_ROWS, decoded_stream, sink_rows
 
     rows = sink_rows(decoded_stream(_source(spark, data_dir))).drop("seq")
     console = (
         rows.writeStream.format("console")
-        .option("numRows", str(rows_per_batch))
+        .option("numRows", str(ALL_ROWS))
         .option("truncate", "false")
         .option("checkpointLocation", f"{new_run_dir(spark, 'console_preview')}/checkpoint")
         .trigger(**DRAIN)
@@ -220,9 +220,8 @@ def start_position(spark: SparkSession, data_dir: str, position: str = TRIM_HORI
     position, t0 = stored.split("\t", 1)
     rows = (
         _source(spark, data_dir)
-        .withWatermark("arrival_time", "1 hour")
-        .dropDuplicatesWithinWatermark(["seq"])
         .where(start_filter(position, t0))
+        .dropDuplicates(["seq"])
     )
     q = (
         rows.writeStream.format("parquet")

@@ -31,52 +31,37 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source read in fewer splits than the session has task slots.
-
-    Payload decoding is CPU-bound; a table stored as one large split would otherwise be
-    decoded by a single task. Sources with enough splits (any table of real size) are left
-    as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream records as received: ``seq, shard, partition_key, payload, arrival_time``.
 
     Rows sharing a ``seq`` are copies of one record delivered more than once.
     """
     df = _read(spark, data_dir, ENVELOPES)
-    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields]))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
 
 
 def envelope_stream(
-    spark: SparkSession,
-    source: str,
-    file_name: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read envelope Parquet files as a stream with the fixed envelope schema.
 
-    ``source`` is a folder that receives envelope files. With ``file_name`` only files of
-    that name are read (for a data folder holding several tables). Files are taken in
+    ``source`` is a folder that receives envelope files, or a path pattern. Files are taken in
     modification order, ``max_files_per_trigger`` at a time.
     """
     use_utc(spark)
     reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
 def envelope_stream_of(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    """The ``tick_envelopes`` table of a data folder read as a stream."""
-    return envelope_stream(spark, data_dir, file_name=f"{ENVELOPES}.parquet", **kwargs)
+    """The ``tick_envelopes`` table of a data folder read as a stream.
+
+    The path is a pattern, which the file source accepts for a table that is a single file as
+    well as for a folder of many.
+    """
+    return envelope_stream(spark, f"{data_dir.rstrip('/')}/{ENVELOPES}.parque[t]", **kwargs)
 
 
 def read_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +86,4 @@ def read_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_producer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the producer saved as it sent ticks."""
-    return spread(_read(spark, data_dir, PRODUCER_LOG))
+    return _read(spark, data_dir, PRODUCER_LOG)

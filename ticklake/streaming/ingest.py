@@ -7,10 +7,10 @@ Each consumer reads the stream on its own, with its own checkpoint:
 * ``mor``  -- merge-on-read keyed table: each micro-batch writes a change set, followed by
   compaction (after 1 commit or 60 s) and cleaning (last 4 commits).
 
-Copies of a record (same ``seq``) are removed with streaming de-duplication under a
-watermark on ``arrival_time``; copies share their arrival time, and the stream is read in
-``seq`` order, whose arrival times rise, so the de-duplication state stays bounded and
-drops no record. Nothing windows on event time, so late records land like any other.
+Copies of a record (same ``seq``) are removed with streaming de-duplication. It has no
+watermark, so a shard that lags or is filled in later loses nothing; its state holds every
+``seq`` and belongs in the RocksDB state store. Nothing windows on event time, so late
+records land like any other.
 
 Keyed sinks write inside ``foreachBatch``: a micro-batch whose commit folder is complete
 is skipped when replayed, and an unfinished one is overwritten, so a restart from the
@@ -32,8 +32,8 @@ from ticklake.operators.records import with_decoded
 from ticklake.plans.catalog import register_view
 from ticklake.sources import fs
 
-EVENT_TIME_WATERMARK = "5 seconds"
-DEDUPE_DELAY = "1 hour"
+#: Rows of a micro-batch that the console shows: all of them.
+ALL_ROWS = 2**31 - 1
 NULL_KEY = "null_event_id"
 
 
@@ -42,18 +42,9 @@ def wall_clock_ms() -> Column:
     return F.expr("java_method('java.lang.System', 'currentTimeMillis')").cast("bigint")
 
 
-def decoded_stream(envelopes: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Distinct records of an envelope stream, decoded.
-
-    The stream's watermark is on ``arrival_time``: it bounds the de-duplication state, and a
-    chain may declare only one watermark. The 5-second event-time watermark of the source
-    (``EVENT_TIME_WATERMARK``) is never used by an operator -- nothing windows on event
-    time -- so records behind it land like any other; ``late_arrivals`` reports them.
-    """
-    distinct = envelopes.withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(
-        ["seq"]
-    )
-    return with_decoded(distinct)
+def decoded_stream(envelopes: DataFrame) -> DataFrame:
+    """Distinct records of an envelope stream, decoded, however late they arrive."""
+    return with_decoded(envelopes.dropDuplicates(["seq"]))
 
 
 def sink_rows(decoded: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -253,7 +244,7 @@ def start_ingest(
         raise ValueError(f"unknown sink {sink!r}; expected one of {', '.join(SINKS)}")
     if sink == "print":
         rows = sink_rows(decoded_stream(envelopes), clock).drop("seq")
-        writer = rows.writeStream.format("console").option("truncate", "false")
+        writer = rows.writeStream.format("console").option("truncate", "false").option("numRows", str(ALL_ROWS))
         if paths is not None:
             writer = writer.option("checkpointLocation", paths.checkpoint)
         return [_trigger(writer, trigger).start()]
