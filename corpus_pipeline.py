@@ -9,10 +9,15 @@ from ticklake.llm import contamination, line_runs, near_duplicates, packing, qua
 from ticklake.session import new_run_dir
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose id isn't among the rejected; these grow with the corpus, so none is broadcast."""
+    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality ranking accepts. Rows without an id are scored by no one and stay."""
     scored = quality.score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.join(scored.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, scored.where("predicted = 0"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,13 +29,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate class. Rows without an id stay."""
     later = near_duplicates.group_near_duplicates(docs).where("doc_id != class_id")
-    return docs.join(later.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, later)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = contamination.find_contained(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
