@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "tick_envelopes", "producer_log", "keyed_changes", "json_sink_lines",
-    "stream_checkpoints", "metric_points",
+    "stream_checkpoints", "metric_points", "keyed_table_files",
 )
 
 

@@ -56,6 +56,11 @@ CASES = {
     "streaming_row_count": (ingest.streaming_row_count, sql.STREAMING_ROW_COUNT),
     "streaming_changes_feed": (ingest.streaming_changes_feed, sql.STREAMING_CHANGES_FEED),
     "upsert_deferred": (ingest.upsert_deferred, sql.UPSERT_DEFERRED),
+    "stream_backlog_by_minute": (consumers.stream_backlog_by_minute, sql.STREAM_BACKLOG_BY_MINUTE),
+    "retention_loss": (consumers.retention_loss, sql.RETENTION_LOSS),
+    "keyed_table_file_stats": (keyed.keyed_table_file_stats, sql.KEYED_TABLE_FILE_STATS),
+    "commit_history": (keyed.commit_history, sql.COMMIT_HISTORY),
+    "price_candles": (ingest.price_candles, sql.PRICE_CANDLES),
     "ingest_fan_out": (ingest.ingest_fan_out, sql.INGEST_FAN_OUT),
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import checkpoints as ops
+from ticklake.operators import progress
 from ticklake.sources import read_checkpoints, read_envelopes
 
 
@@ -23,3 +24,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer: completed and failed checkpoints, shards covered, longest gap, latest success."""
     return ops.checkpoint_health(read_checkpoints(spark, data_dir))
+
+
+def stream_backlog_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each consumer had not yet saved, minute by minute."""
+    return progress.backlog_by_minute(read_envelopes(spark, data_dir), read_checkpoints(spark, data_dir))
+
+
+def retention_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that left the stream's 24-hour retention before a consumer saved its progress past them."""
+    return progress.retention_loss(read_envelopes(spark, data_dir), read_checkpoints(spark, data_dir))

@@ -155,6 +155,13 @@ def streaming_row_count(spark: SparkSession, data_dir: str, root: str | None = N
     return views.read_row_count(spark, root)
 
 
+def price_candles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drain the stream into one-minute price candles per ticker; return their final state."""
+    root = root or new_run_dir(spark, "price_candles")
+    await_all([views.start_candles(_source(spark, data_dir), root, DRAIN)])
+    return views.read_candles(spark, root)
+
+
 def streaming_changes_feed(spark: SparkSession, data_dir: str, after: int = -1,
                            root: str | None = None) -> DataFrame:
     """Publish the change rows as per-commit change sets, then stream them from ``after``."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import keyed as ops
+from ticklake.operators import table_files
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.schemas import KEYED_COLUMNS
 from ticklake.session import new_run_dir
-from ticklake.sources import read_keyed_changes
+from ticklake.sources import read_keyed_changes, read_keyed_table_files
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +181,13 @@ def parse_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stamps = read_keyed_changes(spark, data_dir).select(F.col("_commit_time").alias("commit_time"))
     return stamps.distinct().select("commit_time", parse("commit_time").alias("commit_ms"))
+
+
+def keyed_table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows and bytes per ticker partition of the table's snapshots and change sets."""
+    return table_files.file_stats(read_keyed_table_files(spark, data_dir))
+
+
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each commit inserted, updated and moved, the table's size after it, and what it wrote."""
+    return table_files.commit_history(read_keyed_changes(spark, data_dir), read_keyed_table_files(spark, data_dir))

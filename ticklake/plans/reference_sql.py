@@ -421,3 +421,63 @@ SELECT n.table_name, count(t.table_name) AS rows, max(t.event_time) AS newest_ev
   max(t.processing_time) AS newest_processing_ms, any_value(s.newest) AS stream_newest_arrival_ms,
   any_value(s.newest) - max(t.processing_time) AS staleness_ms
 FROM names n CROSS JOIN s LEFT JOIN t USING (table_name) GROUP BY n.table_name"""
+
+SAVED_RECORDS = """
+r AS (SELECT DISTINCT ON (seq) seq, shard, arrival_time FROM tick_envelopes ORDER BY seq),
+n AS (SELECT max(arrival_time) AS now FROM r),
+c AS (SELECT * FROM (VALUES ('json'), ('cow'), ('mor')) v(consumer)),
+k AS (SELECT * FROM stream_checkpoints WHERE status = 'COMPLETED' AND last_seq IS NOT NULL)"""
+RETENTION_LOSS = f"""WITH {SAVED_RECORDS},
+s AS (
+  SELECT c.consumer, r.seq, r.shard, n.now, r.arrival_time + INTERVAL 24 HOUR AS expires, min(k.checkpointed_at) AS saved
+  FROM r CROSS JOIN c CROSS JOIN n
+  LEFT JOIN k ON k.consumer = c.consumer AND k.shard = r.shard AND k.last_seq >= r.seq AND k.checkpointed_at <= n.now
+  GROUP BY ALL
+)
+SELECT consumer, shard,
+  count(*) FILTER (WHERE expires <= now AND (saved IS NULL OR saved > expires)) AS lost,
+  count(*) FILTER (WHERE expires > now AND saved IS NULL) AS waiting,
+  min(expires) FILTER (WHERE expires > now AND saved IS NULL) AS next_expiry
+FROM s GROUP BY consumer, shard"""
+STREAM_BACKLOG_BY_MINUTE = f"""WITH {SAVED_RECORDS},
+s AS (
+  SELECT c.consumer, r.seq, r.arrival_time, min(k.checkpointed_at) AS saved
+  FROM r CROSS JOIN c
+  LEFT JOIN k ON k.consumer = c.consumer AND k.shard = r.shard AND k.last_seq >= r.seq
+  GROUP BY ALL
+),
+m AS (SELECT DISTINCT date_trunc('minute', arrival_time) AS minute FROM r)
+SELECT m.minute, c.consumer, count(s.seq) AS backlog
+FROM m CROSS JOIN c LEFT JOIN s ON s.consumer = c.consumer AND s.arrival_time < m.minute + INTERVAL 1 MINUTE
+  AND coalesce(s.saved, 'infinity') >= m.minute + INTERVAL 1 MINUTE
+GROUP BY m.minute, c.consumer"""
+
+# ---- storage of the keyed table ------------------------------------------------------------
+
+COMMITTED_FILES = """
+p AS (SELECT *, string_split(file_path, '/') AS s FROM keyed_table_files),
+f AS (
+  SELECT s[1] AS area, s[2] AS folder, s[3] AS partition, row_count, bytes FROM p
+  WHERE len(s) = 4 AND s[1] IN ('changes', 'snapshots') AND starts_with(s[3], 'ticker=') AND s[4][1] NOT IN ('.', '_')
+    AND s[1] || '/' || s[2] || '/_SUCCESS' IN (SELECT file_path FROM keyed_table_files)
+)"""
+KEYED_TABLE_FILE_STATS = f"""WITH {COMMITTED_FILES}
+SELECT area, partition, count(DISTINCT folder) AS commits, count(*) AS files, coalesce(sum(row_count), 0)::BIGINT AS row_count,
+  sum(bytes)::BIGINT AS bytes, max(bytes) AS max_bytes, avg(bytes) AS avg_bytes
+FROM f GROUP BY area, partition"""
+COMMIT_HISTORY = f"""WITH {COMMITTED_FILES},
+v AS (SELECT DISTINCT ON (event_id, _batch_id) event_id, _batch_id, ticker FROM keyed_changes ORDER BY event_id, _batch_id, _seq DESC),
+o AS (SELECT *, row_number() OVER w = 1 AS is_new, ticker IS DISTINCT FROM lag(ticker) OVER w AS is_moved
+      FROM v WINDOW w AS (PARTITION BY event_id ORDER BY _batch_id)),
+k AS (SELECT _batch_id, count(*) FILTER (WHERE is_new) AS inserted, count(*) FILTER (WHERE NOT is_new AND NOT is_moved) AS updated,
+      count(*) FILTER (WHERE NOT is_new AND is_moved) AS moved FROM o GROUP BY 1),
+c AS (SELECT _batch_id, max(_commit_time) AS _commit_time, count(*) AS rows_written FROM keyed_changes GROUP BY 1),
+w AS (SELECT folder, count(*) AS files, sum(bytes)::BIGINT AS bytes FROM f WHERE area = 'changes' GROUP BY 1)
+SELECT _batch_id, _commit_time, rows_written, inserted, updated, moved,
+  (SELECT count(DISTINCT event_id) FROM keyed_changes e WHERE e._batch_id <= c._batch_id) AS total_keys,
+  coalesce(files, 0) AS files, coalesce(bytes, 0) AS bytes
+FROM c JOIN k USING (_batch_id) LEFT JOIN w ON folder = '_batch_id=' || _batch_id"""
+PRICE_CANDLES = f"""WITH {DECODED_RECORDS}
+SELECT ticker, date_trunc('minute', event_time) AS minute, arg_min(price, (event_time, seq)) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, (event_time, seq)) AS close, count(*) AS ticks
+FROM ticks WHERE ticker IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""

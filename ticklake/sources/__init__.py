@@ -7,6 +7,7 @@ from ticklake.sources.tables import (
     read_envelopes,
     read_json_lines,
     read_keyed_changes,
+    read_keyed_table_files,
     read_metric_points,
     read_producer_log,
     table_path,
@@ -19,6 +20,7 @@ __all__ = [
     "read_envelopes",
     "read_json_lines",
     "read_keyed_changes",
+    "read_keyed_table_files",
     "read_metric_points",
     "read_producer_log",
     "table_path",

@@ -19,6 +19,7 @@ JSON_SINK_LINES = "json_sink_lines"
 CHECKPOINTS = "stream_checkpoints"
 METRIC_POINTS = "metric_points"
 PRODUCER_LOG = "producer_log"
+KEYED_TABLE_FILES = "keyed_table_files"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -69,6 +70,11 @@ def read_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, KEYED_CHANGES)
 
 
+def read_keyed_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage listing of a keyed table: ``file_path, row_count, bytes, modified_at``."""
+    return _read(spark, data_dir, KEYED_TABLE_FILES)
+
+
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of the append-only JSON table: ``file_path, line_no, line``."""
     return _read(spark, data_dir, JSON_SINK_LINES)

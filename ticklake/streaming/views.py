@@ -85,6 +85,35 @@ def read_row_count(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(batches[max(batches)]).select("ticker", "records", "avg_delay_ms")
 
 
+def start_candles(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """One-minute price candles per ticker; a late tick corrects the candle of its minute."""
+    ticks = decoded_stream(envelopes).where("reject_reason IS NULL").dropna(subset=["ticker", "price", "event_time"])
+    order = F.struct("event_time", "seq")
+    candles = ticks.groupBy("ticker", F.date_trunc("minute", "event_time").alias("minute")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return (
+        candles.writeStream.outputMode("update")
+        .foreachBatch(_append_once(f"{root}/updates"))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
+
+
+def read_candles(spark: SparkSession, root: str) -> DataFrame:
+    """The newest state of each candle: the one that counts the most ticks."""
+    paths = list(_finished(spark, f"{root}/updates").values())
+    schema = "ticker string, minute timestamp, open double, high double, low double, close double, ticks bigint"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return latest_by_key(spark.read.schema(schema).parquet(*paths), ("ticker", "minute"), ("ticks",))
+
+
 def start_changes_feed(
     spark: SparkSession, changes_dir: str, root: str, after: int = -1,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
