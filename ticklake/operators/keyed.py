@@ -4,7 +4,7 @@ A keyed tick table keeps one current row per record key. Its history is a *chang
 each commit (``_batch_id``) holds at most one row per key, and ``(_batch_id, _seq)`` orders
 all versions of a key. The last version wins whatever its event time (last arrival wins).
 
-Every "latest version" here is a hash aggregate with ``max_by`` over a struct ordering
+Every "latest version" here is an aggregate with ``max_by`` over a struct ordering
 rather than a ``row_number`` window: the aggregate combines partially on the map side, so a
 key holding a large share of all versions never lands whole in one task.
 """
@@ -115,7 +115,7 @@ def expire_history(changes: DataFrame, retain: int = 4) -> DataFrame:
 
 def stamp_commit(changes: DataFrame) -> DataFrame:
     """Each current row's writing commit and its stamp parsed to epoch milliseconds."""
-    return latest_by_key(changes).select(
+    return latest_by_key(changes.select(*KEY, *ORDER, "_commit_time")).select(
         "event_id",
         "_batch_id",
         "_commit_time",
@@ -234,7 +234,7 @@ def ro_view_backlog(changes: DataFrame, n: int | Column | None = None) -> DataFr
         n = changes.agg(F.max("_batch_id")).scalar() - F.lit(1)
     elif isinstance(n, int):
         n = F.lit(n)
-    views = latest_as_of(changes, {"cur": None, "ro": n})
+    views = latest_as_of(changes.select(*KEY, *ORDER, "ticker"), {"cur": None, "ro": n})
     missing = F.col("ro").isNull()
     stale = missing | (F.col("ro._seq") != F.col("cur._seq"))
     return views.groupBy(F.col("cur.ticker").alias("ticker")).agg(

@@ -56,9 +56,15 @@ def decode_ticks(envelopes: DataFrame) -> DataFrame:
 
 
 def decode_rejects(envelopes: DataFrame) -> DataFrame:
-    """Records that fail decoding: ``seq, shard, partition_key, payload, reason``."""
-    decoded = decoded_records(envelopes, "partition_key", "payload")
-    return decoded.where(F.col("reject_reason").isNotNull()).select(
+    """Records that fail decoding: ``seq, shard, partition_key, payload, reason``.
+
+    Accepted records cross the network without their payload.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    decoded = with_decoded(envelopes).select(
+        "seq", "shard", "reject_reason", *[F.when(rejected, F.col(c)).alias(c) for c in ("partition_key", "payload")]
+    )
+    return distinct_records(decoded).where(F.col("reject_reason").isNotNull()).select(
         "seq", "shard", "partition_key", "payload", F.col("reject_reason").alias("reason")
     )
 
