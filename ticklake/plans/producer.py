@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import producer as ops
+from ticklake.schemas import ENVELOPE
 from ticklake.session import new_run_dir
+from ticklake.sources import fs
 from ticklake.sources import read_envelopes, read_keyed_changes, read_producer_log
 
 SEED = 17
@@ -28,24 +32,29 @@ def publish_updates(
 ) -> DataFrame:
     """Derive updates from sampled events, append them to the update log, then publish them.
 
-    The update log is written first and the stream records are made from the saved log, so
-    log and stream hold the same payloads. Records are routed by event_id.
+    The update log is written first and the stream records are made from this run's part of the
+    saved log, so log and stream hold the same payloads. Records are routed by event_id and
+    numbered after those already in the target's stream; one producer writes to a target at a
+    time. The stream folder can be read by ``envelope_stream``.
     """
     root = target or new_run_dir(spark, "publish_updates")
     sampled = ops.sample_events(spark, read_producer_log(spark, data_dir), n, seed)
     updates = ops.derive_updates(sampled, seed, sent_at)
-    log_path = f"{root}/sent/updates"
+    log_path = f"{root}/sent/updates/run={uuid.uuid4().hex}"
     updates.select("draw", "line_id", "event_id", "ticker", F.col("payload").alias("line")).write.mode(
-        "append"
+        "errorifexists"
     ).parquet(log_path)
     saved = spark.read.parquet(log_path)
+    stream = f"{root}/stream"
+    newest = spark.read.schema(ENVELOPE).parquet(stream).agg(F.max("seq")).first()[0] if fs.exists(spark, stream) else None
     envelopes = saved.select(
-        "draw",
+        (F.col("draw") + F.lit(0 if newest is None else newest + 1)).alias("seq"),
+        ops.route(F.col("event_id"), shards).alias("shard"),
         F.col("event_id").alias("partition_key"),
         F.col("line").alias("payload"),
-        ops.route(F.col("event_id"), shards).alias("shard"),
+        F.current_timestamp().alias("arrival_time"),
     )
-    envelopes.write.mode("append").parquet(f"{root}/stream")
+    envelopes.write.mode("append").parquet(stream)
     return saved.select("line_id", "event_id", "ticker", F.col("line").alias("payload"))
 
 
@@ -65,15 +74,17 @@ def generate_ticks(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     """A synthetic load as large as the stream, over the tickers the stream carries.
 
     The number of new events equals the stream's record count and tickers are drawn
-    uniformly from the distinct tickers of its accepted records.
+    uniformly from the distinct tickers of its accepted records. Events are sent within the hour
+    after the stream's newest arrival, so a rerun gives the same rows.
     """
     from ticklake.operators.generator import generate_ticks as generate
     from ticklake.operators.records import decode_ticks
 
     env = read_envelopes(spark, data_dir)
-    n = env.select("seq").distinct().count()
+    n, newest = env.agg(F.count_distinct("seq"), F.unix_micros(F.max("arrival_time"))).first()
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("sent")), F.lit(3_600_000_000))
     tickers = [
         r[0] for r in decode_ticks(env).where(F.col("ticker").isNotNull())
         .select("ticker").distinct().orderBy("ticker").collect()
     ]
-    return generate(spark, n, tickers, seed).drop("row")
+    return generate(spark, n, tickers, seed, F.timestamp_micros(F.lit(newest) + offset)).drop("row")
