@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticklake.schemas import JSON_LINE, SINK_ROW
 
@@ -17,6 +18,8 @@ from ticklake.schemas import JSON_LINE, SINK_ROW
 # the one Spark's writer uses.
 NULL_PARTITION_VALUES = ("__DEFAULT_PARTITION__", "__HIVE_DEFAULT_PARTITION__")
 SINK_COLUMNS = [f.name for f in SINK_ROW.fields]
+# Lines repeat the ticker exactly, since folder names can't tell an empty text from NULL.
+STORED_LINE = StructType([*JSON_LINE.fields, StructField("_ticker", StringType()), StructField("ticker", StringType())])
 
 
 def hidden(file_path: Column | str = "file_path") -> Column:
@@ -63,12 +66,15 @@ def read_json_table(spark: SparkSession, root: str, infer: bool = True) -> DataF
     """Read the table's folder: columns inferred from the files, ticker from the folders.
 
     Partition values stay text (partition type inference is off), hidden files are skipped
-    by Spark's file listing, and the columns are brought to the sink types.
+    by Spark's file listing, and the columns are brought to the sink types. Where lines carry
+    ``_ticker`` it is the ticker, since folder names can't tell an empty text from NULL.
     """
     reader = spark.read
     if not infer:
-        reader = reader.schema(JSON_LINE)
+        reader = reader.schema(StructType([f for f in STORED_LINE.fields if f.name != "ticker"]))
     df = reader.json(root)
+    if "_ticker" in df.columns and "ticker" in df.columns:
+        df = df.withColumn("ticker", F.coalesce("_ticker", "ticker"))
     cols = []
     for f in SINK_ROW.fields:
         cols.append(
@@ -77,6 +83,12 @@ def read_json_table(spark: SparkSession, root: str, infer: bool = True) -> DataF
     return df.select(*cols)
 
 
+def write_json_table(rows: DataFrame, target: str) -> None:
+    """Write sink rows as JSON lines in ticker folders."""
+    exact = rows.select(*SINK_COLUMNS, F.col("ticker").alias("_ticker"))
+    exact.write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy("ticker").json(target)
+
+
 def replayed_lines(lines: DataFrame) -> DataFrame:
     """Lines occurring more than once within a partition, with copies and files holding them."""
     visible = lines.where(~hidden("file_path")).select(
@@ -137,7 +149,7 @@ def rewrite_layout(
     has committed. Returns the rewritten table read back.
     """
     (
-        rows.select(*SINK_COLUMNS)
+        rows.select(*SINK_COLUMNS, F.col("ticker").alias("_ticker"))
         .repartitionByRange("ticker", "event_id")
         .sortWithinPartitions("ticker", "event_id")
         .write.mode("errorifexists")

@@ -36,7 +36,7 @@ def _source(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
 
 def json_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rows of a JSON table written by the append sink, read back with their ticker partitions."""
-    return read_json_table(spark, paths.table)
+    return read_json_table(spark, paths.table, infer=False)
 
 
 def ingest_json_append(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import json_table as ops
-from ticklake.plans.catalog import register_view
+from ticklake.plans.catalog import register_table, register_view
 from ticklake.session import new_run_dir
 from ticklake.sources import read_json_lines
 
 JSON_VIEW = "ticks_json"
 
 
-def discover_json_table(spark: SparkSession, data_dir: str, view: str = JSON_VIEW) -> DataFrame:
-    """Columns and ticker partitions of the JSON table, registered as ``view`` and read back.
+def discover_json_table(spark: SparkSession, data_dir: str, table: str = JSON_VIEW) -> DataFrame:
+    """Lay out the listed lines as JSON files, find their columns and partitions, read them back.
 
-    The view re-reads the listing each time it is queried, so a rerun picks up new
-    partitions.
+    The catalog's ``table`` is pointed at the files, so a rerun picks up new partitions.
     """
-    register_view(ops.rows_from_lines(read_json_lines(spark, data_dir)), view)
-    return spark.table(view)
+    target = f"{new_run_dir(spark, 'discover_json_table')}/{table}"
+    ops.write_json_table(ops.rows_from_lines(read_json_lines(spark, data_dir)), target)
+    register_table(spark, table, target, "json", schema=ops.STORED_LINE)
+    return ops.read_json_table(spark, target)
 
 
 def json_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def read_compacted(spark: SparkSession, data_dir: str, n: int | None = None) ->
 
 
 def _middle_commit(changes: DataFrame) -> int:
+    """Commit halfway between the oldest and the newest; 0 for an empty table."""
     lo, hi = changes.agg(F.min("_batch_id"), F.max("_batch_id")).first()
-    return (lo + hi) // 2
+    return 0 if lo is None else (lo + hi) // 2
 
 
 def read_latest(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
@@ -92,8 +93,9 @@ def snapshot_diff(
     changes = read_keyed_changes(spark, data_dir)
     if a is None or b is None:
         lo, hi = changes.agg(F.min("_batch_id"), F.max("_batch_id")).first()
-        a = (lo + hi) // 2 if a is None else a
-        b = hi if b is None else b
+        b = (hi or 0) if b is None else b
+        # A table with a single commit is compared with the empty table before it.
+        a = min(((lo or 0) + b) // 2, b - 1) if a is None else a
     return ops.snapshot_diff(changes, a, b)
 
 
@@ -149,7 +151,7 @@ def compact(
 
     changes = read_keyed_changes(spark, data_dir)
     if n is None:
-        n = changes.agg(F.max("_batch_id")).first()[0] - 1
+        n = (changes.agg(F.max("_batch_id")).first()[0] or 0) - 1
     table = KeyedTable(spark, root or new_run_dir(spark, "compact"), ticker_folders_in_changes=False)
     table.write_snapshot(ops.read_compacted(changes, n), n)
     for b in [c for c in _commits(changes) if c > n]:

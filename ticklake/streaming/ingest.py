@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.time import commit_stamp, epoch_millis
-from ticklake.operators.keyed_table import KeyedTable
+from ticklake.operators.keyed_table import STORED_ROW, KeyedTable
 from ticklake.operators.records import with_decoded
-from ticklake.plans.catalog import register_view
+from ticklake.plans.catalog import register_table, register_view
 from ticklake.sources import fs
 
 #: Rows of a micro-batch that the console shows: all of them.
@@ -131,7 +131,7 @@ def start_json_append(
     has_data = fs.exists(spark, f"{paths.table}/_spark_metadata")
     _refuse_fresh_checkpoint_on_data(spark, paths.table, f"{paths.checkpoint}/table", has_data)
     decoded = decoded_stream(envelopes)
-    rows = sink_rows(decoded, clock).drop("seq")
+    rows = sink_rows(decoded, clock).drop("seq").withColumn("_ticker", F.col("ticker"))
     writer = (
         rows.writeStream.format("json")
         .option("path", paths.table)
@@ -163,11 +163,18 @@ def _keyed_rows(batch: DataFrame, clock: Column | None) -> DataFrame:
     )
 
 
+def _name_table(table: KeyedTable, name: str) -> None:
+    """Point the session view and the catalog table ``name`` at the newest snapshot."""
+    register_view(table.read_compacted(), name)
+    if table.newest_snapshot() is not None:
+        register_table(table.spark, name, table.newest_snapshot(), schema=STORED_ROW)
+
+
 def start_cow_upsert(
     spark: SparkSession, envelopes: DataFrame, paths: IngestPaths,
-    trigger: dict | None = None, clock: Column | None = None, view: str = "ticks_cow",
+    trigger: dict | None = None, clock: Column | None = None, view: str = "ticks_cow", retain: int = 4,
 ) -> list[StreamingQuery]:
-    """Merge every micro-batch into a new copy-on-write snapshot of the keyed table."""
+    """Merge every micro-batch into a new copy-on-write snapshot; keep the last ``retain``."""
     table = KeyedTable(spark, paths.table)
     _refuse_fresh_checkpoint_on_data(spark, paths.table, paths.checkpoint, not table.is_empty())
 
@@ -176,7 +183,8 @@ def start_cow_upsert(
         try:
             _quarantine(batch, paths.quarantine, batch_id, keyed=True)
             table.upsert(_keyed_rows(batch, clock), batch_id)
-            register_view(table.read_compacted(), view)
+            table.clean_snapshots(retain)
+            _name_table(table, view)
         finally:
             batch.unpersist()
 
@@ -206,7 +214,7 @@ def start_mor_upsert(
             table.write_change_set(_keyed_rows(batch, clock), batch_id)
             table.compact(compact_commits, compact_seconds)
             table.expire(retain)
-            register_view(table.read_compacted(), views[0])
+            _name_table(table, views[0])
             register_view(table.read_latest(), views[1])
         finally:
             batch.unpersist()
