@@ -38,3 +38,11 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "o bigint, v bigint")
     assert with_prior_max(df, "o", "v", "m", 3).count() == 0
     assert with_position(df, "o", "p", 3).count() == 0
+
+
+def test_an_outlier_does_not_fill_one_bucket(spark):
+    from ticklake.operators.ordered import _bucket
+
+    df = spark.createDataFrame([(i,) for i in [*range(1000), 10**15]], "k bigint")
+    sizes = [r["count"] for r in df.groupBy(_bucket(df, "k", 100).alias("b")).count().collect()]
+    assert sum(sizes) == 1001 and len(sizes) >= 10 and max(sizes) <= 150

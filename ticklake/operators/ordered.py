@@ -23,18 +23,19 @@ def order_bounds(df: DataFrame, order: str) -> tuple:
 def _bucket(
     df: DataFrame, order: str, rows_per_bucket: int, bounds: tuple | None = None
 ) -> Column:
-    """Bucket number of each row: equal-width ranges of ``order``.
+    """Bucket number of each row: ranges of ``order`` that hold about equally many rows.
 
-    The bounds (see ``order_bounds``) are fetched before the plan is built, so the bucket
-    expression holds plain values; as a scalar subquery it would be repeated in every
-    operator that uses the bucket.
+    The cuts are approximate percentiles, so outliers and dense stretches don't fill one bucket.
+    They are fetched before the plan is built, so the bucket expression holds plain values; as
+    a scalar subquery it would be repeated in every operator that uses the bucket.
     """
-    lo, hi, n = bounds if bounds is not None else order_bounds(df, order)
-    if lo is None:
+    rows = (bounds if bounds is not None else order_bounds(df, order))[2]
+    buckets = -(-rows // rows_per_bucket)
+    if buckets <= 1:
         return F.lit(0).cast("bigint")
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = (hi - lo + 1) / buckets
-    return F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(width)).cast("bigint")
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order, shares, 10 * buckets)).first()[0]
+    return F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col(order))).cast("bigint")
 
 
 def with_prior_max(
