@@ -10,8 +10,9 @@ TICKERS = ["AAPL", "AMZN", "MSFT"]
 
 def test_generated_ticks_are_deterministic_and_decode(spark):
     at = F.lit("2024-01-01 00:00:07.5").cast("timestamp")
-    a = generate_ticks(spark, 3000, TICKERS, seed=3, sent_at=at)
-    b = generate_ticks(spark, 3000, TICKERS, seed=3, sent_at=at).repartition(5)
+    tickers = spark.createDataFrame([(t,) for t in TICKERS], "ticker string")
+    a = generate_ticks(spark, 3000, tickers, seed=3, sent_at=at)
+    b = generate_ticks(spark, 3000, tickers, seed=3, sent_at=at).repartition(5)
     cols = ["row", "event_id", "ticker", "price", "payload", "shard"]
     assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))
     assert a.select("event_id").distinct().count() == 3000

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.codec import wire_payload
+from ticklake.operators.ordered import with_position
 from ticklake.operators.producer import route
 
 
@@ -38,25 +39,28 @@ def _unit(seed: int, row: Column, salt: str) -> Column:
 
 
 def generate_ticks(
-    spark: SparkSession, n: int, tickers: list[str], seed: int = 0,
+    spark: SparkSession, n: int, tickers: DataFrame, seed: int = 0,
     sent_at: Column | None = None, shards: int = 16,
 ) -> DataFrame:
     """``n`` new ticks as stream records: ``partition_key, shard, payload`` plus the fields.
 
-    The ticker is uniform over ``tickers``, the price uniform in [0, 100] rounded to two
+    The ticker is uniform over the rows of ``tickers`` (a written or small table of distinct
+    texts in a column of that name, which is read several times), the price uniform in [0, 100] rounded to two
     decimals (halves to even, as the producer rounds) and the event time is ``sent_at``
     (default: now) in the wire layout.
     """
-    if not tickers:
+    choices = tickers.count()
+    if not choices:
         raise ValueError("generate_ticks needs at least one ticker")
+    hashed = tickers.select("ticker", F.shiftrightunsigned(F.xxhash64("ticker"), 2).alias("_hash"))
+    numbered = with_position(hashed, "_hash", "_pick").drop("_hash")
     row = F.col("id")
     at = sent_at if sent_at is not None else F.current_timestamp()
-    choices = F.array(*[F.lit(t) for t in tickers])
-    pick = (F.floor(_unit(seed, row, "ticker") * len(tickers)) + 1).cast("int")
-    ticks = spark.range(n).select(
+    pick = F.floor(_unit(seed, row, "ticker") * choices).cast("bigint")
+    ticks = spark.range(n).withColumn("_pick", pick).join(numbered, "_pick").select(
         row.alias("row"),
         _uuid4(seed, row).alias("event_id"),
-        F.element_at(choices, pick).alias("ticker"),
+        "ticker",
         F.bround(_unit(seed, row, "price") * 100.0, 2).alias("price"),
         F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("event_time"),
     )

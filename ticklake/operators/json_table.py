@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ticklake.schemas import JSON_LINE, SINK_ROW
 
-# Partition values that stand for a NULL ticker: the name the reference writer uses and
+# Partition values that stand for a NULL ticker: the name other stream writers use and
 # the one Spark's writer uses.
 NULL_PARTITION_VALUES = ("__DEFAULT_PARTITION__", "__HIVE_DEFAULT_PARTITION__")
 SINK_COLUMNS = [f.name for f in SINK_ROW.fields]

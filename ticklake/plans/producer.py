@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import producer as ops
 from ticklake.schemas import ENVELOPE
-from ticklake.session import new_run_dir
+from ticklake.session import new_run_dir, stage
 from ticklake.sources import fs
 from ticklake.sources import read_envelopes, read_keyed_changes, read_producer_log
 
@@ -83,8 +83,5 @@ def generate_ticks(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     env = read_envelopes(spark, data_dir)
     n, newest = env.agg(F.count_distinct("seq"), F.unix_micros(F.max("arrival_time"))).first()
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit("sent")), F.lit(3_600_000_000))
-    tickers = [
-        r[0] for r in decode_ticks(env).where(F.col("ticker").isNotNull())
-        .select("ticker").distinct().orderBy("ticker").collect()
-    ]
+    tickers = stage(decode_ticks(env).select("ticker").dropna().distinct(), "tickers")
     return generate(spark, n, tickers, seed, F.timestamp_micros(F.lit(newest) + offset)).drop("row")
