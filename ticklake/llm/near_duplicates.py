@@ -131,14 +131,18 @@ def _compare(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInPandas(verify, "a binary, b binary")
 
 
+def _turned(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
+
+
 def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id (smallest id of its class), copies and links.
 
     Documents with equal texts are one node. Nodes whose weighted Jaccard similarity over
     TF-IDF shingles of five words is at least 0.8 are linked; classes are what links connect. In
     each bucket of texts that agree on a band, the best-connected text leads and all others are
-    compared with it; where separate groups remain, new leaders are compared in further rounds, so
-    a group costs as many comparisons as it has members. ``copies`` counts documents with the
+    compared with it; where separate groups remain, one that hasn't led yet leads the next round and
+    is compared with the others' best-connected texts, so a group costs about as many comparisons as it has members. ``copies`` counts documents with the
     same text and ``links`` the linked texts of a document's own text.
 
     A null text is empty; texts without words are similar only to equal ones. Null ids are
@@ -170,32 +174,35 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     found = texts.join(nodes.join(wanted, "node"), "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     found = stage(found.select("node", "text").dropDuplicates(["node"]), "near_texts")
 
-    links = groups = tested = None
+    links = groups = tested = led = None
     for _ in range(ROUNDS):
-        at = members.withColumn("group", F.col("node"))
+        at = members.withColumns({"group": F.col("node"), "fresh": F.lit(True)})
         if groups is not None:
-            at = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-            at = at.groupBy("key", "group").agg(F.max(F.struct("score", "node")).alias("best")).select("key", "group", "best.*")
-            at = stage(at, "near_rounds")
-        lead = at.groupBy("key").agg(F.max(F.struct("score", "node", "group")).alias("lead"), F.count("*").alias("size"))
-        lead = stage(lead.where("size > 1"), "near_leaders")
+            named = lambda df: df.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+            at = named(members).groupBy("key", "group").agg(F.max(F.struct("score", "node")).alias("best")).select("key", "group", "best.*")
+            old = named(led).select("key", "group", F.lit(False).alias("fresh")).distinct()
+            at = stage(at.join(old, ["key", "group"], "left").withColumn("fresh", F.coalesce("fresh", F.lit(True))), "near_rounds")
+        best = F.max(F.when(F.col("fresh"), F.struct("score", "node", "group")))
+        lead = at.groupBy("key").agg(best.alias("lead"), F.count("*").alias("size"))
+        lead = stage(lead.where("size > 1 AND lead IS NOT NULL"), "near_leaders")
         pairs = at.join(lead, "key").where("group != lead.group").select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "near_pairs")
         if pairs.isEmpty():
             break
-        tested = pairs if tested is None else tested.unionByName(pairs)
+        leaders, both = lead.select("key", "lead.node"), pairs.unionByName(_turned(pairs))
+        led = leaders if led is None else led.unionByName(leaders)
+        tested = both if tested is None else tested.unionByName(both)
         new = stage(_compare(pairs, found, rarity), "near_links")
         links = new if links is None else links.unionByName(new)
         groups = connect(links, "a", "b").withColumnsRenamed({"component": "group"})
-        if new.isEmpty():
-            break
 
     if links is None:
         links = spark.createDataFrame([], "a binary, b binary")
         groups = spark.createDataFrame([], "node binary, group binary")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    ends = links.unionByName(_turned(links)).distinct()
+    degree = ends.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
     placed = nodes.join(groups, "node", "left").join(degree, "node", "left").withColumn("group", F.coalesce("group", "node"))
     placed = stage(placed, "near_placed")
     classes = placed.groupBy("group").agg(F.min("first_id").alias("class_id"))
