@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ticklake.llm.shingles import shingle_hashes, word_hashes
 
 SHINGLE = 5
-#: Items compared in one pass over the documents; more items take more passes.
-BLOCK = 20_000
+#: Items and characters compared in one pass over the documents; more of either take more passes.
+BLOCK, BLOCK_CHARS = 20_000, 30_000_000
 
 
 class _Size:
@@ -66,8 +66,9 @@ def find_contained(
 
     Shingles are five words; an item of fewer words has none and is never found. MinHash samples
     of the items, partitioned by size, name candidates in each whole document; the exact share
-    of shingles then decides. Items go to the tasks in blocks of ``BLOCK``, so the size of what is
-    sent doesn't depend on the tables; the documents are not shuffled. Null texts hold nothing.
+    of shingles then decides. Items go to the tasks in blocks of at most ``BLOCK`` items, closed once
+    they hold ``BLOCK_CHARS`` characters, so the size of what is sent doesn't depend on the number
+    of items; the documents are not shuffled. Null texts hold nothing.
     A repeated row gives its pairs again.
 
     Columns: doc_id, item_id, containment.
@@ -98,11 +99,13 @@ def find_contained(
         texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         return texts.mapInPandas(look, "doc_id long, item_id long, containment double")
 
+    held = 0
     for row in rows:
         block.append(tuple(row))
-        if len(block) == BLOCK:
+        held += len(row[1])
+        if len(block) == BLOCK or held >= BLOCK_CHARS:
             result = search(block) if result is None else result.unionByName(search(block))
-            block = []
+            block, held = [], 0
     if block or result is None:
         result = search(block) if result is None else result.unionByName(search(block))
     return result
