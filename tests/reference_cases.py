@@ -62,12 +62,16 @@ CASES = {
     "commit_history": (keyed.commit_history, sql.COMMIT_HISTORY),
     "price_candles": (ingest.price_candles, sql.PRICE_CANDLES),
     "ingest_fan_out": (ingest.ingest_fan_out, sql.INGEST_FAN_OUT),
+    "register_keyed_tables": (keyed.register_keyed_tables, sql.REGISTER_KEYED_TABLES),
+    "ticker_summary_from_changes": (keyed.ticker_summary_from_changes, sql.TICKER_SUMMARY_FROM_CHANGES),
+    "replay_producer_log": (producer.replay_producer_log, sql.REPLAY_PRODUCER_LOG),
 }
 
 # Jobs whose replay writes one snapshot per commit; their result equals latest_by_key.
 SLOW_CASES = {
     "upsert_eager": (keyed.upsert_eager, sql.LATEST_BY_KEY),
     "compact": (keyed.compact, sql.LATEST_BY_KEY),
+    "maintain_cow_table": (keyed.maintain_cow_table, sql.MAINTAIN_COW_TABLE),
     "maintain_keyed_table": (keyed.maintain_keyed_table, sql.LATEST_BY_KEY),
     "cow_mor_equivalence": (keyed.cow_mor_equivalence, sql.EMPTY_DIFFERENCES),
 }

@@ -7,6 +7,8 @@ what their sinks hold, read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from ticklake.operators.json_table import read_json_table
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.functions.time import epoch_millis
 from ticklake.operators.records import decode_ticks
+from ticklake.operators.table_metrics import COW_TABLE, JSON_TABLE, MOR_RO_TABLE, sink_comparison
 from ticklake.plans.catalog import register_table
-from ticklake.schemas import CHANGE_COLUMNS, KEYED_COLUMNS
+from ticklake.plans.metrics import push_metrics
+from ticklake.schemas import CHANGE_COLUMNS, KEYED_COLUMNS, SINK_ROW
 from ticklake.session import new_run_dir
 from ticklake.sources import envelope_stream, envelope_stream_of, read_envelopes, read_keyed_changes
 from ticklake.sources import fs
@@ -64,29 +68,62 @@ def ingest_mor_upsert(spark: SparkSession, data_dir: str, root: str | None = Non
     return KeyedTable(spark, paths.table).read_latest().select(*KEYED_COLUMNS)
 
 
-def ingest_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Three independent consumers of one stream; their outputs labelled by sink."""
-    base = root or new_run_dir(spark, "ingest_fan_out")
-    p_json, p_cow, p_mor = (IngestPaths(f"{base}/{s}") for s in ("json", "cow", "mor"))
+def _start_all(spark: SparkSession, data_dir: str, base: str) -> tuple[dict[str, IngestPaths], list]:
+    """Start three independent consumers of one stream, one for each kind of output."""
+    paths = {sink: IngestPaths(f"{base}/{sink}") for sink in ("json", "cow", "mor")}
     running = (
-        start_json_append(spark, _source(spark, data_dir), p_json, DRAIN)
-        + start_cow_upsert(spark, _source(spark, data_dir), p_cow, DRAIN)
-        + start_mor_upsert(spark, _source(spark, data_dir), p_mor, DRAIN)
+        start_json_append(spark, _source(spark, data_dir), paths["json"], DRAIN)
+        + start_cow_upsert(spark, _source(spark, data_dir), paths["cow"], DRAIN)
+        + start_mor_upsert(spark, _source(spark, data_dir), paths["mor"], DRAIN)
     )
+    return paths, running
+
+
+def ingest_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Three independent consumers of one stream; their outputs labelled by sink."""
+    paths, running = _start_all(spark, data_dir, root or new_run_dir(spark, "ingest_fan_out"))
     await_all(running)
     cols = ["event_id", "ticker", "price", "event_time"]
     parts = [
-        json_rows(spark, p_json).select(F.lit("json").alias("sink"), *cols),
-        KeyedTable(spark, p_cow.table).read_compacted().select(F.lit("cow").alias("sink"), *cols),
-        KeyedTable(spark, p_mor.table).read_latest().select(F.lit("mor").alias("sink"), *cols),
+        json_rows(spark, paths["json"]).select(F.lit("json").alias("sink"), *cols),
+        KeyedTable(spark, paths["cow"].table).read_compacted().select(F.lit("cow").alias("sink"), *cols),
+        KeyedTable(spark, paths["mor"].table).read_latest().select(F.lit("mor").alias("sink"), *cols),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def compare_ingest_formats(
+    spark: SparkSession, data_dir: str, root: str | None = None, metrics_table: str | None = None,
+    every_seconds: float = 60.0,
+) -> DataFrame:
+    """Ingest one stream into the three outputs, watch them grow, and compare the results.
+
+    While the consumers run, row counts and latencies are appended to the metrics table every
+    ``every_seconds``, and once more at the end. Returns size and latencies of each output.
+    """
+    paths, running = _start_all(spark, data_dir, root or new_run_dir(spark, "compare_ingest_formats"))
+
+    def outputs() -> dict[str, DataFrame]:
+        written = fs.exists(spark, f"{paths['json'].table}/_spark_metadata/0")
+        keyed = {name: KeyedTable(spark, paths[sink].table) for name, sink in ((COW_TABLE, "cow"), (MOR_RO_TABLE, "mor"))}
+        return {
+            JSON_TABLE: json_rows(spark, paths["json"]) if written else spark.createDataFrame([], SINK_ROW),
+            **{name: table.read_compacted() for name, table in keyed.items()},
+        }
+
+    due = time.monotonic() + every_seconds
+    for query in running:
+        while not query.awaitTermination(max(0.1, due - time.monotonic())):
+            if time.monotonic() >= due:
+                push_metrics(spark, outputs(), metrics_table=metrics_table)
+                due = time.monotonic() + every_seconds
+    await_all(running)
+    push_metrics(spark, outputs(), metrics_table=metrics_table)
+    return sink_comparison(outputs())
+
+
 def _run_batches(queries, batches: int) -> None:
     """Let ``queries`` commit ``batches`` micro-batches each, then stop them."""
-    import time
-
     for q in queries:
         while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] + 1 < batches):
             time.sleep(0.2)
@@ -119,26 +156,13 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_after: int = 2, slic
 
 
 def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the stream's sink rows to the console; nothing is written to storage.
+    """Print all sink rows of the stream on the executors' consoles; return the rows printed.
 
-    Returns the same projection of the same records evaluated as a batch job (processing
-    times aside), so the caller can inspect what was printed without the driver holding
-    the rows.
+    They are held in scratch files so that they can be returned; no table is left behind.
     """
-    from ticklake.operators.records import decode_ticks as decode, project_ticks as project
-    from ticklake.streaming.ingest import ALL_ROWS, decoded_stream, sink_rows
-
-    rows = sink_rows(decoded_stream(_source(spark, data_dir))).drop("seq")
-    console = (
-        rows.writeStream.format("console")
-        .option("numRows", str(ALL_ROWS))
-        .option("truncate", "false")
-        .option("checkpointLocation", f"{new_run_dir(spark, 'console_preview')}/checkpoint")
-        .trigger(**DRAIN)
-        .start()
-    )
-    await_all([console])
-    return project(decode(read_envelopes(spark, data_dir))).drop("seq")
+    root = new_run_dir(spark, "console_preview")
+    await_all([views.start_preview(_source(spark, data_dir), root, DRAIN)])
+    return views.read_preview(spark, root)
 
 
 def streaming_latest_by_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -212,24 +236,24 @@ def start_position(spark: SparkSession, data_dir: str, position: str = TRIM_HORI
                    t0=None, root: str | None = None) -> DataFrame:
     """Read the stream from ``position``; the start is saved with the checkpoint and reused.
 
-    On the first run the start time (``t0``, default now) is written next to the
-    checkpoint; a restart reads it back instead of choosing a new one, so it neither skips
-    nor re-reads records.
+    On the first run each shard's start (``t0``, default now) is written next to the
+    checkpoint; a restart reads them back instead of choosing new ones, so it neither skips
+    nor re-reads records. A shard that opens later starts like the others.
     """
     root = root or new_run_dir(spark, "start_position")
-    saved = f"{root}/checkpoint/start_position"
+    saved = f"{root}/checkpoint/start_positions"
     stored = fs.read_text(spark, saved)
     if stored is None:
         if t0 is None:
             t0 = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        stored = f"{position}\t{t0}"
+        shards = read_envelopes(spark, data_dir).select("shard").dropna().distinct().orderBy("shard").collect()
+        stored = "\n".join(f"{shard}\t{position}\t{t0}" for shard in ["any", *(r.shard for r in shards)])
         fs.write_text(spark, saved, stored)
-    position, t0 = stored.split("\t", 1)
-    rows = (
-        _source(spark, data_dir)
-        .where(start_filter(position, t0))
-        .dropDuplicates(["seq"])
-    )
+    (_, *other), *starts = (line.split("\t") for line in stored.split("\n"))
+    begun = start_filter(*other)
+    for shard, *start in starts:
+        begun = F.when(F.col("shard") == int(shard), start_filter(*start)).otherwise(begun)
+    rows = _source(spark, data_dir).where(begun).dropDuplicates(["seq"])
     q = (
         rows.writeStream.format("parquet")
         .option("path", f"{root}/records")

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from ticklake.operators import keyed as ops
 from ticklake.operators import table_files
 from ticklake.operators.keyed_table import KeyedTable
+from ticklake.plans.catalog import DATABASE, name_latest, name_snapshot, register_view
 from ticklake.schemas import KEYED_COLUMNS
 from ticklake.session import new_run_dir
-from ticklake.sources import read_keyed_changes, read_keyed_table_files
+from ticklake.sources import keyed_changes_stream_of, read_keyed_changes, read_keyed_table_files
+from ticklake.streaming import views
+from ticklake.streaming.ingest import await_all
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +150,6 @@ def compact(
     it; when compaction is due a new snapshot is written and the read-optimized view is
     pointed at it, otherwise the view stays on the snapshot at ``n``.
     """
-    from ticklake.plans.catalog import register_view
-
     changes = read_keyed_changes(spark, data_dir)
     if n is None:
         n = (changes.agg(F.max("_batch_id")).first()[0] or 0) - 1
@@ -177,6 +178,66 @@ def maintain_keyed_table(
     return table.read_compacted().select(*KEYED_COLUMNS)
 
 
+def maintain_cow_table(spark: SparkSession, data_dir: str, retain: int = 4, root: str | None = None) -> DataFrame:
+    """Build the copy-on-write table commit by commit, keeping the last ``retain`` snapshots.
+
+    Returns rows and newest ``_seq`` per kept commit and ticker, read back from storage. A second
+    run on the same ``root`` goes on after the last finished commit. Snapshots that an earlier,
+    stopped run left behind are no longer read, but only their own run removes files.
+    """
+    changes = read_keyed_changes(spark, data_dir)
+    table = KeyedTable(spark, root or new_run_dir(spark, "maintain_cow_table"))
+    done = table.last_commit()
+    for b in _commits(changes if done is None else changes.where(F.col("_batch_id") > done)):
+        table.upsert(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
+        table.clean_snapshots(retain)
+    kept = table.read_snapshots(retain)
+    return kept.groupBy(F.col("as_of").alias("_batch_id"), "ticker").agg(
+        F.count("*").alias("row_count"), F.max("_seq").alias("last_seq")
+    )
+
+
+def register_keyed_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write both kinds of keyed table, register them, and move the names along with later commits.
+
+    Commits up to the middle one are compacted; the later ones are merged into the copy-on-write
+    table and wait as change sets in the merge-on-read table. ``ticks_cow`` and ``ticks_mor_ro`` are
+    tables over the newest snapshots, ``ticks_mor`` is a view that merges the waiting change
+    sets at each read. Returns the rows per name and ticker that queries by name find.
+    """
+    root = root or new_run_dir(spark, "register_keyed_tables")
+    changes = read_keyed_changes(spark, data_dir)
+    cow, mor = KeyedTable(spark, f"{root}/cow"), KeyedTable(spark, f"{root}/mor", ticker_folders_in_changes=False)
+    middle, last = _middle_commit(changes), changes.agg(F.max("_batch_id")).first()[0] or 0
+
+    def name_all() -> None:
+        name_snapshot(cow, "ticks_cow")
+        name_snapshot(mor, "ticks_mor_ro")
+        name_latest(mor, "ticks_mor", "ticks_mor_ro")
+
+    compacted = ops.read_compacted(changes, middle)
+    cow.write_snapshot(compacted, middle)
+    mor.write_snapshot(cow.read_compacted(), middle)
+    name_all()
+    later = changes.where(F.col("_batch_id") > middle).select(*KEYED_COLUMNS)
+    cow.write_snapshot(ops.latest_by_key(cow.read_compacted().unionByName(later)), last)
+    mor.import_changes(later)
+    name_all()
+    counted = None
+    for name, ticker in (("ticks_cow", "_ticker"), ("ticks_mor", "ticker"), ("ticks_mor_ro", "_ticker")):
+        rows = spark.table(f"{DATABASE}.{name}").groupBy(F.col(ticker).alias("ticker")).agg(F.count("*").alias("row_count"))
+        rows = rows.select(F.lit(name).alias("table_name"), "ticker", "row_count")
+        counted = rows if counted is None else counted.unionByName(rows)
+    return counted
+
+
+def ticker_summary_from_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current rows and mean price per ticker, kept up to date by reading only new change rows."""
+    root = root or new_run_dir(spark, "ticker_summary_from_changes")
+    await_all([views.start_ticker_summary(keyed_changes_stream_of(spark, data_dir), root, {"availableNow": True})])
+    return views.read_ticker_summary(spark, root)
+
+
 def parse_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct commit stamp with its epoch milliseconds (NULL when not a valid stamp)."""
     from ticklake.functions.time import parse_commit_time as parse

@@ -7,11 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.codec import decode_payload
 from ticklake.operators import producer as ops
+from ticklake.operators.keyed_table import KeyedTable
 from ticklake.schemas import ENVELOPE
 from ticklake.session import new_run_dir, stage
 from ticklake.sources import fs
-from ticklake.sources import read_envelopes, read_keyed_changes, read_producer_log
+from ticklake.sources import envelope_stream, read_envelopes, read_keyed_changes, read_producer_log
+from ticklake.streaming.ingest import NULL_KEY, IngestPaths, await_all, start_cow_upsert
 
 SEED = 17
 SHARDS = 16
@@ -46,7 +49,7 @@ def publish_updates(
     ).parquet(log_path)
     saved = spark.read.parquet(log_path)
     stream = f"{root}/stream"
-    newest = spark.read.schema(ENVELOPE).parquet(stream).agg(F.max("seq")).first()[0] if fs.exists(spark, stream) else None
+    newest = _newest(spark, stream, ENVELOPE, "seq")
     envelopes = saved.select(
         (F.col("draw") + F.lit(0 if newest is None else newest + 1)).alias("seq"),
         ops.route(F.col("event_id"), shards).alias("shard"),
@@ -58,6 +61,42 @@ def publish_updates(
     return saved.select("line_id", "event_id", "ticker", F.col("line").alias("payload"))
 
 
+def _newest(spark: SparkSession, folder: str, schema, number: str) -> int | None:
+    """The greatest ``number`` in a folder of Parquet files; None without rows."""
+    return spark.read.schema(schema).parquet(folder).agg(F.max(number)).first()[0] if fs.exists(spark, folder) else None
+
+
+def replay_producer_log(spark: SparkSession, data_dir: str, target: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Publish the saved log as stream records and rebuild the keyed table from that stream.
+
+    A line's number becomes the record's ``seq``. Lines that don't decode or have no event_id go to
+    ``quarantine``. A second run on the same ``target`` publishes only lines with greater numbers
+    than those already there. Returns the newest tick of each event_id, read back from the table.
+    """
+    root = target or new_run_dir(spark, "replay_producer_log")
+    stream, quarantine = f"{root}/stream", f"{root}/quarantine"
+    refused = "line_id bigint, log_file string, line string, reason string"
+    folders = {"sent": (stream, ENVELOPE, "seq"), "refused": (quarantine, refused, "line_id")}
+    seen = {name: _newest(spark, *folder) for name, folder in folders.items()}
+    log = read_producer_log(spark, data_dir)
+    if None not in seen.values():
+        log = log.where(F.col("line_id") > min(seen.values()))
+    after = lambda name: F.lit(True) if seen[name] is None else F.col("line_id") > seen[name]
+    reason = F.coalesce("reject_reason", F.when(F.col("event_id").isNull(), F.lit(NULL_KEY)))
+    lines = stage(decode_payload(ops.trimmed_lines(log), "line").withColumn("reason", reason), "replayed_lines")
+    lines.where(F.col("reason").isNotNull() & after("refused")).select(
+        "line_id", "log_file", "line", "reason"
+    ).write.mode("append").parquet(quarantine)
+    records = lines.where(F.col("reason").isNull() & after("sent")).select(
+        F.col("line_id").alias("seq"), ops.route(F.col("event_id"), shards).alias("shard"),
+        F.col("event_id").alias("partition_key"), F.col("line").alias("payload"), F.current_timestamp().alias("arrival_time"),
+    )
+    records.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("append").parquet(stream)
+    paths = IngestPaths(f"{root}/ingest")
+    await_all(start_cow_upsert(spark, envelope_stream(spark, stream), paths, {"availableNow": True}, view="ticks_replayed"))
+    return KeyedTable(spark, paths.table).read_compacted().select("event_id", "ticker", "price", "event_time")
+
+
 def reconcile_log_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved log line with the number of distinct stream records carrying it exactly."""
     return ops.reconcile_log_to_stream(

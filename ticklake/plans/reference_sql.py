@@ -481,3 +481,29 @@ PRICE_CANDLES = f"""WITH {DECODED_RECORDS}
 SELECT ticker, date_trunc('minute', event_time) AS minute, arg_min(price, (event_time, seq)) AS open, max(price) AS high,
   min(price) AS low, arg_max(price, (event_time, seq)) AS close, count(*) AS ticks
 FROM ticks WHERE ticker IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+REPLAY_PRODUCER_LOG = f"""WITH tick_envelopes AS (
+  SELECT line_id AS seq, 0 AS shard, '' AS partition_key, TIMESTAMP '2000-01-01' AS arrival_time,
+    regexp_replace(line, '[ \\t\\r\\n]+$', '') AS payload
+  FROM producer_log WHERE regexp_matches(line, '[^ \\t\\r\\n]')
+), {DECODED_RECORDS}
+SELECT event_id, ticker, price, event_time FROM ({LATEST_TICK})"""
+
+TICKER_SUMMARY_FROM_CHANGES = f"SELECT ticker, count(*) AS keys, avg(price) AS avg_price FROM ({LATEST_BY_KEY}) GROUP BY ticker"
+
+REGISTER_KEYED_TABLES = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, ticker, count(*) AS row_count FROM ({rows}) GROUP BY ticker"
+    for name, rows in (
+        ("ticks_cow", LATEST_BY_KEY), ("ticks_mor", READ_LATEST), ("ticks_mor_ro", _latest(f"_batch_id <= {MIDDLE_COMMIT}"))
+    )
+)
+
+MAINTAIN_COW_TABLE = """
+WITH kept AS (SELECT DISTINCT _batch_id AS as_of FROM keyed_changes ORDER BY 1 DESC LIMIT 4),
+versions AS (
+  SELECT as_of, event_id, ticker, _seq,
+    row_number() OVER (PARTITION BY as_of, event_id ORDER BY _batch_id DESC, _seq DESC) AS rn
+  FROM kept JOIN keyed_changes ON _batch_id <= as_of
+)
+SELECT as_of AS _batch_id, ticker, count(*) AS row_count, max(_seq) AS last_seq
+FROM versions WHERE rn = 1 GROUP BY as_of, ticker"""

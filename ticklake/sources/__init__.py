@@ -3,6 +3,7 @@
 from ticklake.sources.tables import (
     envelope_stream,
     envelope_stream_of,
+    keyed_changes_stream_of,
     read_checkpoints,
     read_envelopes,
     read_json_lines,
@@ -16,6 +17,7 @@ from ticklake.sources.tables import (
 __all__ = [
     "envelope_stream",
     "envelope_stream_of",
+    "keyed_changes_stream_of",
     "read_checkpoints",
     "read_envelopes",
     "read_json_lines",

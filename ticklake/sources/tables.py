@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.schemas import ENVELOPE
+from ticklake.schemas import ENVELOPE, KEYED_ROW
 from ticklake.session import use_utc
 
 ENVELOPES = "tick_envelopes"
@@ -70,6 +70,12 @@ def read_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, KEYED_CHANGES)
 
 
+def keyed_changes_stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``keyed_changes`` table of a data folder read as a stream."""
+    use_utc(spark)
+    return spark.readStream.schema(KEYED_ROW).parquet(f"{data_dir.rstrip('/')}/{KEYED_CHANGES}.parque[t]")
+
+
 def read_keyed_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage listing of a keyed table: ``file_path, row_count, bytes, modified_at``."""
     return _read(spark, data_dir, KEYED_TABLE_FILES)

@@ -27,13 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.time import commit_stamp, epoch_millis
-from ticklake.operators.keyed_table import STORED_ROW, KeyedTable
+from ticklake.operators.keyed_table import KeyedTable
 from ticklake.operators.records import with_decoded
-from ticklake.plans.catalog import register_table, register_view
+from ticklake.plans.catalog import name_snapshot, register_view
 from ticklake.sources import fs
 
-#: Rows of a micro-batch that the console shows: all of them.
-ALL_ROWS = 2**31 - 1
 NULL_KEY = "null_event_id"
 
 
@@ -163,13 +161,6 @@ def _keyed_rows(batch: DataFrame, clock: Column | None) -> DataFrame:
     )
 
 
-def _name_table(table: KeyedTable, name: str) -> None:
-    """Point the session view and the catalog table ``name`` at the newest snapshot."""
-    register_view(table.read_compacted(), name)
-    if table.newest_snapshot() is not None:
-        register_table(table.spark, name, table.newest_snapshot(), schema=STORED_ROW)
-
-
 def start_cow_upsert(
     spark: SparkSession, envelopes: DataFrame, paths: IngestPaths,
     trigger: dict | None = None, clock: Column | None = None, view: str = "ticks_cow", retain: int = 4,
@@ -184,7 +175,7 @@ def start_cow_upsert(
             _quarantine(batch, paths.quarantine, batch_id, keyed=True)
             table.upsert(_keyed_rows(batch, clock), batch_id)
             table.clean_snapshots(retain)
-            _name_table(table, view)
+            name_snapshot(table, view)
         finally:
             batch.unpersist()
 
@@ -214,7 +205,7 @@ def start_mor_upsert(
             table.write_change_set(_keyed_rows(batch, clock), batch_id)
             table.compact(compact_commits, compact_seconds)
             table.expire(retain)
-            _name_table(table, views[0])
+            name_snapshot(table, views[0])
             register_view(table.read_latest(), views[1])
         finally:
             batch.unpersist()
@@ -228,6 +219,16 @@ def start_mor_upsert(
     return [q]
 
 
+def _print_partition(rows) -> None:
+    for row in rows:
+        print(row.line, flush=True)
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row, values in full, on the console of the executor that holds it."""
+    rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")).foreachPartition(_print_partition)
+
+
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for every query to finish (``availableNow``) and surface any failure."""
     for q in queries:
@@ -246,13 +247,13 @@ def start_ingest(
     """Run source -> decode -> projection -> one sink, chosen by name.
 
     ``json`` appends JSON files, ``cow`` and ``mor`` keep a keyed table (merged on write or
-    on read) and ``print`` shows the sink rows on the console. Any other name is an error.
+    on read) and ``print`` shows every sink row on the executors' consoles. Any other name is an error.
     """
     if sink not in SINKS:
         raise ValueError(f"unknown sink {sink!r}; expected one of {', '.join(SINKS)}")
     if sink == "print":
         rows = sink_rows(decoded_stream(envelopes), clock).drop("seq")
-        writer = rows.writeStream.format("console").option("truncate", "false").option("numRows", str(ALL_ROWS))
+        writer = rows.writeStream.foreachBatch(lambda batch, _: print_rows(batch))
         if paths is not None:
             writer = writer.option("checkpointLocation", paths.checkpoint)
         return [_trigger(writer, trigger).start()]
