@@ -19,7 +19,7 @@ BANDS, ROWS = 24, 6
 #: Words are counted under this many bits of their hash, which bounds the table of counts.
 WORD_BITS = 16
 #: Rounds of comparing; each takes a new leader in buckets that still hold separate groups.
-ROUNDS = 3
+ROUNDS = 2
 
 
 def _places(words: np.ndarray) -> np.ndarray:
