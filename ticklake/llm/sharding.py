@@ -10,27 +10,56 @@ from pyspark.sql import functions as F
 from ticklake.llm.numbering import number_rows
 from ticklake.session import stage
 
-ROUNDS = 6
 
+def _cycle(moves: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """Moves that lead from a shard back to it, or none."""
+    onward: dict[int, list[int]] = {}
+    for (a, b), n in moves.items():
+        if n:
+            onward.setdefault(a, []).append(b)
+    # Shards from which every move leads to a dead end are on no cycle.
+    while ends := [a for a, to in onward.items() if not any(b in onward for b in to)]:
+        for a in ends:
+            del onward[a]
+    path = list(onward)[:1]
+    while path:
+        following = next(b for b in onward[path[-1]] if b in onward)
+        if following in path:
+            path = path[path.index(following) :]
+            return list(zip(path, path[1:] + path[:1]))
+        path.append(following)
+    return []
 
-def _quotas(wishes: dict[tuple[int, int], int], load: list[int], capacity: int) -> dict[tuple[int, int], int]:
+
+def _quotas(wishes: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
     """How many documents may move between each two shards.
 
-    As many as move the opposite way always may; the others share the room that is left.
+    Opposite moves and longer cycles need no room. The others take what room there is, also the
+    places that leaving documents free, until every wish left over is for a full shard.
     """
-    swaps = {(a, b): min(n, wishes.get((b, a), 0)) for (a, b), n in wishes.items()}
-    rest = {move: n - swaps[move] for move, n in wishes.items()}
-    asked = [sum(n for (_, b), n in rest.items() if b == shard) for shard in range(len(load))]
-    room = [max(0, capacity - n) for n in load]
-    return {(a, b): swaps[a, b] + n * min(room[b], asked[b]) // max(1, asked[b]) for (a, b), n in rest.items()}
+    left, room = dict(wishes), list(room)
+    for a, b in wishes:
+        if a < b and (b, a) in wishes:
+            swaps = min(wishes[a, b], wishes[b, a])
+            left[a, b], left[b, a] = left[a, b] - swaps, left[b, a] - swaps
+    while cycle := _cycle(left):
+        least = min(left[move] for move in cycle)
+        for move in cycle:
+            left[move] -= least
+    while going := [(a, b) for (a, b), n in left.items() if n and room[b]]:
+        for a, b in going:
+            n = min(left[a, b], room[b])
+            left[a, b], room[a], room[b] = left[a, b] - n, room[a] + n, room[b] - n
+    return {move: n - left[move] for move, n in wishes.items() if n > left[move]}
 
 
-def shard_documents(documents: DataFrame, group: str, shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(documents: DataFrame, group: str, shards: int = 16) -> DataFrame:
     """Add ``shard`` and ``slot``: shards' row counts are at most one apart.
 
     Rows with equal ``group`` are linked. Linked rows start evenly spread. By balanced label
     propagation they then move, round by round, to the shard that holds most of their neighbours,
-    within quotas that no shard's capacity exceeds; a group larger than a shard fills several. Rows
+    within quotas that exceed no shard's capacity; a group larger than a shard fills several. This
+    ends when no move is granted, and it does end, as each move leaves groups less spread. Rows
     without links fill what is left. ``slot`` numbers a shard's rows from 0 without gaps.
 
     ``documents`` should be narrow: its rows are rewritten each round. A null group is linked to
@@ -43,13 +72,13 @@ def shard_documents(documents: DataFrame, group: str, shards: int = 16, rounds:
     counts = {row["_linked"]: row["count"] for row in marked.groupBy("_linked").count().collect()}
     linked, free = counts.get(True, 0), counts.get(False, 0)
     total = linked + free
-    capacity = total // shards
+    capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
 
     moved = number_rows(marked.where("_linked"), [], columns, "_number", linked)
     moved = stage(moved.withColumn("shard", (F.col("_number") % shards).cast("int")).drop("_number"), "shard_moves")
     load = [linked // shards + (shard < linked % shards) for shard in range(shards)]
-    for _ in range(rounds if linked else 0):
-        open_shards = [shard for shard in range(shards) if load[shard] < capacity] or list(range(shards))
+    while linked:
+        open_shards = [shard for shard in range(shards) if load[shard] < capacity[shard]] or list(range(shards))
         held = stage(moved.groupBy(group, "shard").agg(F.count("*").alias("_held")), "shard_held")
         best = F.max(F.struct("_held", (-F.col("shard")).alias("_to"))).alias("_best")
         target = held.where(F.col("shard").isin(open_shards)).groupBy(group).agg(best)
@@ -57,7 +86,7 @@ def shard_documents(documents: DataFrame, group: str, shards: int = 16, rounds:
         moves = held.join(target, group).where(gain).select(group, "shard", (-F.col("_best._to")).alias("_to"), "_held")
         moves = stage(moves, "shard_wishes")
         wishes = {(r["shard"], r["_to"]): r["n"] for r in moves.groupBy("shard", "_to").agg(F.sum("_held").alias("n")).collect()}
-        quotas = {move: n for move, n in _quotas(wishes, load, capacity).items() if n}
+        quotas = _quotas(wishes, [most - n for most, n in zip(capacity, load)])
         if not quotas:
             break
         asked = stage(moved.join(moves.drop("_held"), [group, "shard"], "left"), "shard_asked")
@@ -69,7 +98,7 @@ def shard_documents(documents: DataFrame, group: str, shards: int = 16, rounds:
         for (a, b), n in quotas.items():
             load[a], load[b] = load[a] - n, load[b] + n
 
-    ends = list(accumulate(total // shards + (shard < total % shards) - load[shard] for shard in range(shards)))
+    ends = list(accumulate(most - n for most, n in zip(capacity, load)))
     filled = number_rows(marked.where("NOT _linked"), [], columns, "_number", free)
     place = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("_number")))
     filled = filled.withColumn("shard", place.cast("int")).drop("_number")
