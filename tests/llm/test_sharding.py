@@ -23,3 +23,8 @@ def _shards_of_groups(spark, rows, large, pairs):
 def test_a_group_larger_than_a_shard_fills_few(spark):
     at = _shards_of_groups(spark, 1600, 533, 160)
     assert len(at[-1]) <= 7
+
+
+def test_pairs_stay_together_when_every_row_has_a_copy(spark):
+    at = _shards_of_groups(spark, 1600, 0, 800)
+    assert sum(len(shards) > 1 for shards in at.values()) <= 16

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +58,11 @@ def shard_documents(documents: DataFrame, group: str, shards: int = 16) -> DataF
 
     Rows with equal ``group`` are linked. Linked rows start evenly spread. By balanced label
     propagation they then move, round by round, to the shard that holds most of their neighbours,
-    within quotas that exceed no shard's capacity; a group larger than a shard fills several. This
-    ends when no move is granted, and it does end, as each move leaves groups less spread. Rows
-    without links fill what is left. ``slot`` numbers a shard's rows from 0 without gaps.
+    within quotas that exceed no shard's capacity; a group larger than a shard fills several. Among
+    shards that hold equally many, a hash that is new each round decides, so that about as many rows
+    wish to move one way as the other and can swap. Every other round full shards are targets too.
+    This ends when two rounds in a row grant no move, and it does end, as each move leaves groups less
+    spread. Rows without links fill what is left. ``slot`` numbers a shard's rows from 0 without gaps.
 
     ``documents`` should be narrow: its rows are rewritten each round. A null group is linked to
     nothing; repeated rows are rows of their own. Columns named shard or slot are replaced.
@@ -77,18 +79,21 @@ def shard_documents(documents: DataFrame, group: str, shards: int = 16) -> DataF
     moved = number_rows(marked.where("_linked"), [], columns, "_number", linked)
     moved = stage(moved.withColumn("shard", (F.col("_number") % shards).cast("int")).drop("_number"), "shard_moves")
     load = [linked // shards + (shard < linked % shards) for shard in range(shards)]
-    while linked:
-        open_shards = [shard for shard in range(shards) if load[shard] < capacity[shard]] or list(range(shards))
+    idle = 0
+    for number in count():
+        if not linked or idle == 2:
+            break
+        open_shards = [shard for shard in range(shards) if number % 2 or load[shard] < capacity[shard]] or list(range(shards))
         held = stage(moved.groupBy(group, "shard").agg(F.count("*").alias("_held")), "shard_held")
-        best = F.max(F.struct("_held", (-F.col("shard")).alias("_to"))).alias("_best")
-        target = held.where(F.col("shard").isin(open_shards)).groupBy(group).agg(best)
-        gain = F.struct(F.col("_held"), -F.col("shard")) < F.struct(F.col("_best._held"), F.col("_best._to"))
-        moves = held.join(target, group).where(gain).select(group, "shard", (-F.col("_best._to")).alias("_to"), "_held")
+        rank = F.struct("_held", F.xxhash64(group, "shard", F.lit(number)).alias("_tie"), "shard")
+        target = held.where(F.col("shard").isin(open_shards)).groupBy(group).agg(F.max(rank).alias("_best"))
+        moves = held.join(target, group).where(rank < F.col("_best")).select(group, "shard", F.col("_best.shard").alias("_to"), "_held")
         moves = stage(moves, "shard_wishes")
         wishes = {(r["shard"], r["_to"]): r["n"] for r in moves.groupBy("shard", "_to").agg(F.sum("_held").alias("n")).collect()}
         quotas = _quotas(wishes, [most - n for most, n in zip(capacity, load)])
+        idle = 0 if quotas else idle + 1
         if not quotas:
-            break
+            continue
         asked = stage(moved.join(moves.drop("_held"), [group, "shard"], "left"), "shard_asked")
         going = number_rows(asked.where("_to IS NOT NULL"), ["shard", "_to"], columns, "_number", sum(wishes.values()))
         allowed = F.create_map(*(F.lit(x) for (a, b), n in quotas.items() for x in (a * shards + b, n)))
