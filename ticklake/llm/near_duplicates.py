@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,22 +18,22 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 6
 #: Words are counted under this many bits of their hash, which bounds the table of counts.
 WORD_BITS = 16
-#: Rounds of comparing; each takes a new leader in buckets that still hold separate groups.
-ROUNDS = 2
+#: The same for shingles, whose counts only set the order in which they are looked up.
+SHINGLE_BITS = 18
 
 
-def _places(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+def _places(hashes: np.ndarray, bits: int = WORD_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of words over all texts, by the first bits of their hash."""
+def count_rarity(texts: DataFrame, hashes: Callable[[str], np.ndarray] = word_hashes, bits: int = WORD_BITS) -> np.ndarray:
+    """Inverse document frequency of words, or what ``hashes`` finds, by the first bits of their hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, documents = np.zeros(1 << WORD_BITS, np.int64), 0
+        total, documents = np.zeros(1 << bits, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                total[np.unique(_places(word_hashes(text)))] += 1
+                total[np.unique(_places(hashes(text), bits))] += 1
                 documents += 1
         used = np.flatnonzero(total)
         yield pd.DataFrame({"place": np.append(used, -1), "documents": np.append(total[used], documents)})
@@ -42,7 +42,7 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     found = counts.groupBy("place").agg(F.sum("documents").alias("documents")).toPandas()
     seen = dict(zip(found["place"], found["documents"]))
     total = seen.pop(-1, 0)
-    frequency = np.zeros(1 << WORD_BITS)
+    frequency = np.zeros(1 << bits)
     frequency[list(seen)] = list(seen.values())
     return 1 + np.log((total + 1) / (frequency + 1))
 
@@ -131,6 +131,38 @@ def _compare(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInPandas(verify, "a binary, b binary")
 
 
+def _candidates(texts: DataFrame, rarity) -> DataFrame:
+    """All pairs (a, b) of different groups that can be similar enough, found by their rarest shingles.
+
+    Let two texts' shingles be sorted from rare to common. What they share weighs at least
+    SIMILARITY of the heavier text and 2 x SIMILARITY / (1 + SIMILARITY) of the lighter one, so the
+    first shared shingle stands where at least that much weight is left in each. No similar pair is
+    lost, while texts that only share a common template don't meet.
+    """
+    order = texts.sparkSession.sparkContext.broadcast(
+        count_rarity(texts, lambda text: shingle_hashes(word_hashes(text), SHINGLE), SHINGLE_BITS)
+    )
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, group, text in zip(batch["node"], batch["group"], batch["text"]):
+                shingles, weights = weighted_shingles(text, rarity.value)
+                by = np.lexsort((shingles, -order.value[_places(shingles, SHINGLE_BITS)]))
+                left = np.cumsum(weights[by][::-1])[::-1] / weights.sum() + 1e-9
+                first = left >= SIMILARITY
+                yield pd.DataFrame({
+                    "shingle": shingles[by][first].view(np.int64), "light": left[first] >= 2 * SIMILARITY / (1 + SIMILARITY),
+                    "weight": weights.sum(), "node": node, "group": group,
+                })
+
+    looked = stage(texts.mapInPandas(rarest, "shingle long, light boolean, weight double, node binary, group binary"), "near_rarest")
+    a, b = looked.where("light").alias("a"), looked.alias("b")
+    lighter = F.struct("a.weight", "a.node") < F.struct("b.weight", "b.node")
+    close = F.col("a.weight") >= F.col("b.weight") * (SIMILARITY - 1e-9)
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & lighter & close)
+    return met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def _turned(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
 
@@ -141,9 +173,9 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     Documents with equal texts are one node. Nodes whose weighted Jaccard similarity over
     TF-IDF shingles of five words is at least 0.8 are linked; classes are what links connect. In
     each bucket of texts that agree on a band, the best-connected text leads and all others are
-    compared with it; where separate groups remain, one that hasn't led yet leads the next round and
-    is compared with the others' best-connected texts, so a group costs about as many comparisons as it has members. ``copies`` counts documents with the
-    same text and ``links`` the linked texts of a document's own text.
+    compared with it, so a group costs about as many comparisons as it has members. In buckets
+    where separate groups remain, all their texts that can be similar are compared. ``copies``
+    counts documents with the same text and ``links`` the linked texts of a document's own text.
 
     A null text is empty; texts without words are similar only to equal ones. Null ids are
     kept and never name a class unless no member has an id. A repeated row is a further copy.
@@ -151,7 +183,7 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     spark = documents.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(content)).alias("node"), content.alias("text"))
-    rarity = spark.sparkContext.broadcast(word_rarity(texts))
+    rarity = spark.sparkContext.broadcast(count_rarity(texts))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,33 +206,19 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     found = texts.join(nodes.join(wanted, "node"), "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     found = stage(found.select("node", "text").dropDuplicates(["node"]), "near_texts")
 
-    links = groups = tested = led = None
-    for _ in range(ROUNDS):
-        at = members.withColumns({"group": F.col("node"), "fresh": F.lit(True)})
-        if groups is not None:
-            named = lambda df: df.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-            at = named(members).groupBy("key", "group").agg(F.max(F.struct("score", "node")).alias("best")).select("key", "group", "best.*")
-            old = named(led).select("key", "group", F.lit(False).alias("fresh")).distinct()
-            at = stage(at.join(old, ["key", "group"], "left").withColumn("fresh", F.coalesce("fresh", F.lit(True))), "near_rounds")
-        best = F.max(F.when(F.col("fresh"), F.struct("score", "node", "group")))
-        lead = at.groupBy("key").agg(best.alias("lead"), F.count("*").alias("size"))
-        lead = stage(lead.where("size > 1 AND lead IS NOT NULL"), "near_leaders")
-        pairs = at.join(lead, "key").where("group != lead.group").select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "near_pairs")
-        if pairs.isEmpty():
-            break
-        leaders, both = lead.select("key", "lead.node"), pairs.unionByName(_turned(pairs))
-        led = leaders if led is None else led.unionByName(leaders)
-        tested = both if tested is None else tested.unionByName(both)
-        new = stage(_compare(pairs, found, rarity), "near_links")
-        links = new if links is None else links.unionByName(new)
-        groups = connect(links, "a", "b").withColumnsRenamed({"component": "group"})
-
-    if links is None:
-        links = spark.createDataFrame([], "a binary, b binary")
-        groups = spark.createDataFrame([], "node binary, group binary")
+    lead = members.groupBy("key").agg(F.max(F.struct("score", "node")).alias("lead"))
+    pairs = members.join(lead, "key").where("node != lead.node").select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
+    links = stage(_compare(stage(pairs, "near_pairs"), found, rarity), "near_links")
+    groups = connect(links, "a", "b").withColumnRenamed("component", "group")
+
+    at = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
+    apart = at.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    apart = stage(at.join(apart, "key").select("node", "group").distinct(), "near_apart")
+    if not apart.isEmpty():
+        pairs = stage(_candidates(stage(found.join(apart, "node"), "near_apart"), rarity), "near_pairs")
+        links = links.unionByName(stage(_compare(pairs, found, rarity), "near_links"))
+        groups = connect(links, "a", "b").withColumnRenamed("component", "group")
+
     ends = links.unionByName(_turned(links)).distinct()
     degree = ends.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
     placed = nodes.join(groups, "node", "left").join(degree, "node", "left").withColumn("group", F.coalesce("group", "node"))
