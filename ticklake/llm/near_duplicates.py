@@ -175,7 +175,8 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     each bucket of texts that agree on a band, the best-connected text leads and all others are
     compared with it, so a group costs about as many comparisons as it has members. In buckets
     where separate groups remain, all their texts that can be similar are compared. ``copies``
-    counts documents with the same text and ``links`` the linked texts of a document's own text.
+    counts documents with the same text and ``links`` the links found for it, which needn't be all:
+    members of a group are mostly compared with leaders only.
 
     A null text is empty; texts without words are similar only to equal ones. Null ids are
     kept and never name a class unless no member has an id. A repeated row is a further copy.
