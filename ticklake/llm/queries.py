@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm import (
-    contamination, licenses, line_runs, near_duplicates, order_minhash, packing, quality, sharding, url_rules, warc,
+    contamination, cover_tree, licenses, line_runs, near_duplicates, order_minhash, packing, quality, sharding, url_rules, warc,
 )
 from ticklake.session import new_run_dir, stage
 
@@ -128,3 +128,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 1024, piece by piece."""
     packed = packing.pack_documents(_table(spark, data_dir, "documents"), packing.read_vocabulary())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return cover_tree.group_near_vectors(_table(spark, data_dir, "embeddings"))
