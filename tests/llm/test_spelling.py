@@ -17,7 +17,7 @@ def test_variants_equal_brute_force(spark):
     draw = random.Random(3)
     letters = "abé÷"
     words = ["".join(draw.choices(letters, k=draw.randrange(3, 8))) for _ in range(600)]
-    texts = [" ".join(draw.choices(words, k=500)).replace("ab", draw.choice(["ab", "AB"])) + draw.choice([".", "é\U0001f600", "1"]) for _ in range(20)]
+    texts = [" ".join(draw.choices(words, weights=[1 / (i + 1) for i in range(600)], k=500)).replace("ab", draw.choice(["ab", "AB"])) + draw.choice([".", "é\U0001f600", "1"]) for _ in range(20)]
     table = spark.createDataFrame([(t, 1) for t in [*texts, None, "", "É1É", " ".join(["É" * 40_000] * 3)]], "text string, n int")
     found = {r.word: tuple(r)[1:] for r in spelling.group_variants(spelling.count_words(table)).collect()}
 

@@ -18,7 +18,7 @@ LEAST_LENGTH, LEAST_COUNT = 5, 3
 #: A word's common form occurs at least so many times as often.
 MUCH_MORE = 2
 #: A task sends its counts on when it has seen this many words.
-COUNTED = 500_000
+COUNTED = 200_000
 #: The filters have at most so many blocks of 64 bits (32 MB in all). Each length of word has a
 #: shard of its own. With more words than they are made for, more false positives go to the join.
 MOST_BLOCKS, WORDS_PER_BLOCK, BITS = 1 << 22, 4, 4
