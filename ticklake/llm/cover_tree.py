@@ -325,7 +325,7 @@ def group_near_vectors(
         ]
         # Of a pair of blocks one can be empty; each block meets itself in a pair of its own.
         if rows["one"].iat[0] != rows["other"].iat[0] and len(trees) == 1:
-            return pd.DataFrame({"node": [], "links": [], "near": []})
+            return pd.DataFrame({"node": rows["node"][:0], "links": rows["copies"][:0], "near": rows["node"][:0]})
         links, groups = _Traversal(trees[0], trees[-1], similarity).run()
         found = np.flatnonzero(links)
         names = rows["node"].to_numpy()

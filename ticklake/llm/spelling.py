@@ -23,6 +23,9 @@ COUNTED = 200_000
 #: shard of its own. With more words than they are made for, more false positives go to the join.
 MOST_BLOCKS, WORDS_PER_BLOCK, BITS = 1 << 22, 4, 4
 
+#: Characters of words whose edits a task looks up at once.
+PROBED = 100_000
+
 _LETTERS = [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)]
 _SPACED = bytes(code if code in _LETTERS else 0x20 for code in range(256))
 _FACTOR = 0x9E3779B97F4A7C15
@@ -46,7 +49,8 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
                 if len(seen) >= COUNTED:
                     yield table()
                     seen.clear()
-        yield table()
+        if seen:
+            yield table()
 
     counts = documents.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
     return counts.where(F.char_length("word") >= LEAST_LENGTH).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
@@ -68,7 +72,7 @@ def _places(hashes: np.ndarray, length: int, shards: dict[int, tuple[int, int]])
     """For each hashed word its block in the shard of its length, and the bits it sets there."""
     first, blocks = shards[length]
     mixed = mix(hashes)
-    bits = np.zeros(len(mixed), np.uint64)
+    bits = np.zeros(mixed.shape, np.uint64)
     for i in range(BITS):
         bits |= np.uint64(1) << ((mixed >> np.uint64(6 * i)) & np.uint64(63))
     return first + ((mixed >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64), bits
@@ -96,20 +100,19 @@ def _build_filters(words: DataFrame) -> tuple[np.ndarray, dict[int, tuple[int, i
     return filters, shards, np.sort(-1 - set_bits["block"][~used].to_numpy(np.int64)).astype(np.uint8)
 
 
-def _edits(codes: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Hashes of each word with one character left out or replaced: place, new character or -1, hashes.
+def _edits(codes: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of each word with the character at each place left out (-1) or replaced by a letter.
 
     Of two words that differ in one character, the one with the smaller character asks for the other;
     of two that differ by one more character, the longer one does.
     """
     powers = _powers(codes.shape[1])
     parts = codes * powers
+    whole = parts.sum(axis=1, dtype=np.uint64)[:, None]
     before = np.cumsum(parts, axis=1, dtype=np.uint64) - parts
-    whole = parts.sum(axis=1, dtype=np.uint64)
-    for place in range(codes.shape[1]):
-        yield place, -1, before[:, place] + (whole - before[:, place] - parts[:, place]) * _INVERSE
-        for letter in letters:
-            yield place, int(letter), whole + (np.uint64(letter) - codes[:, place].astype(np.uint64)) * powers[place]
+    yield -1, before + (whole - before - parts) * _INVERSE
+    for letter in letters:
+        yield int(letter), whole + np.uint64(letter) * powers - parts
 
 
 def _near_words(words: DataFrame) -> DataFrame:
@@ -119,20 +122,22 @@ def _near_words(words: DataFrame) -> DataFrame:
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filters, shards, letters = sent.value
         for batch in batches:
-            for length, codes in _by_length(batch["word"]):
-                found: set[tuple[bytes, bytes]] = set()
-                for place, letter, hashes in _edits(codes, letters):
-                    size = length - (letter < 0)
-                    if size not in shards:
-                        continue
-                    block, bits = _places(hashes, size, shards)
-                    hits = filters[block] & bits == bits
-                    if letter >= 0:
-                        hits &= codes[:, place] < letter
-                    for i in np.flatnonzero(hits):
-                        word = codes[i].tobytes()
-                        found.add((word, word[:place] + (b"" if letter < 0 else bytes([letter])) + word[place + 1 :]))
-                yield pd.DataFrame([(a.decode("latin-1"), b.decode("latin-1")) for a, b in found], columns=["word", "near"])
+            for length, all_codes in _by_length(batch["word"]):
+                rows = max(1, PROBED // length)
+                for codes in (all_codes[at : at + rows] for at in range(0, len(all_codes), rows)):
+                    found: set[tuple[bytes, bytes]] = set()
+                    for letter, hashes in _edits(codes, letters):
+                        size = length - (letter < 0)
+                        if size not in shards:
+                            continue
+                        block, bits = _places(hashes, size, shards)
+                        hits = filters[block] & bits == bits
+                        if letter >= 0:
+                            hits &= codes < letter
+                        for i, place in zip(*np.nonzero(hits)):
+                            word = codes[i].tobytes()
+                            found.add((word, word[:place] + (b"" if letter < 0 else bytes([letter])) + word[place + 1 :]))
+                    yield pd.DataFrame([(a.decode("latin-1"), b.decode("latin-1")) for a, b in found], columns=["word", "near"])
 
     asked = words.select("word").mapInPandas(probe, "word string, near string")
     real = stage(asked.join(words.select(F.col("word").alias("near")), "near").select("word", "near"), "spelling_pairs")
