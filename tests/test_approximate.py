@@ -51,3 +51,10 @@ def test_approx_distinct_keys_within_five_percent(spark, data_root):
     exact = {r.ticker: r.k for r in ticks.groupBy("ticker").agg(F.countDistinct("event_id").alias("k")).collect()}
     for ticker, k in exact.items():
         assert abs(got[ticker] - k) <= 0.05 * k
+
+
+def test_only_json_objects_are_sampled(spark):
+    # Lines made up for the test: two objects, and texts that only begin like one.
+    lines = ['{"event_id": "a"}', '{"event_id": "b"} \r', '{"event_id": "c"} x', '{"event_id": "d"}}', '{"event_id": "e"},{}', "[{}]", "{"]
+    log = spark.createDataFrame([(i, producer.NEW_EVENTS_LOG, line) for i, line in enumerate(lines)], "line_id long, log_file string, line string")
+    assert {r.event_id for r in producer.sample_events(spark, log, 60, seed=1).collect()} == {"a", "b"}

@@ -47,6 +47,13 @@ def test_field_rules(spark):
         '{"ticker": ["a"]}': "bad_ticker",
         '{"event_id": 1, "ticker": 2}': "bad_event_id",
         "{oops": "not_object",
+        '{"event_id": "a"},"x":1': "not_object",
+        '{"event_id": "a"},"payload":{"event_id": "b"}': "not_object",
+        '{"event_id": "a"} x': "not_object",
+        '{"event_id": "a"}}': "not_object",
+        '{"event_id": "a"},': "not_object",
+        '{"event_id": "a"}{}': "not_object",
+        ' {"event_id": "a", "event_id": "b"} ': None,
         "": "not_object",
         "null": "not_object",
         "[]": "not_object",

@@ -1,4 +1,4 @@
-"""Bucketed running aggregates against brute force, with many small buckets."""
+"""Running aggregates over a global order against brute force, with few and many ranges."""
 
 import random
 
@@ -15,8 +15,8 @@ def rows():
     return list(zip(orders, values))
 
 
-@pytest.mark.parametrize("per_bucket", [1, 7, 64, 1_000_000])
-def test_prior_max_sum_and_position(spark, rows, per_bucket):
+@pytest.mark.parametrize("ranges", [None, 1, 7, 400])
+def test_prior_max_sum_and_position(spark, rows, ranges):
     df = spark.createDataFrame(rows, "o bigint, v bigint")
     ordered = sorted(rows)
     want_max, want_sum, want_pos = {}, {}, {}
@@ -26,9 +26,9 @@ def test_prior_max_sum_and_position(spark, rows, per_bucket):
         if v is not None:
             best = v if best is None else max(best, v)
             total += v
-    got_max = {r.o: r.m for r in with_prior_max(df, "o", "v", "m", per_bucket).collect()}
-    got_sum = {r.o: r.s for r in with_prior_sum(df, "o", "v", "s", per_bucket).collect()}
-    got_pos = {r.o: r.p for r in with_position(df, "o", "p", per_bucket).collect()}
+    got_max = {r.o: r.m for r in with_prior_max(df, "o", "v", "m", ranges).collect()}
+    got_sum = {r.o: r.s for r in with_prior_sum(df, "o", "v", "s", ranges).collect()}
+    got_pos = {r.o: r.p for r in with_position(df, "o", "p", ranges).collect()}
     assert got_max == want_max
     assert got_sum == want_sum
     assert got_pos == want_pos
@@ -39,10 +39,3 @@ def test_empty_input(spark):
     assert with_prior_max(df, "o", "v", "m", 3).count() == 0
     assert with_position(df, "o", "p", 3).count() == 0
 
-
-def test_an_outlier_does_not_fill_one_bucket(spark):
-    from ticklake.operators.ordered import _bucket
-
-    df = spark.createDataFrame([(i,) for i in [*range(1000), 10**15]], "k bigint")
-    sizes = [r["count"] for r in df.groupBy(_bucket(df, "k", 100).alias("b")).count().collect()]
-    assert sum(sizes) == 1001 and len(sizes) >= 10 and max(sizes) <= 150

@@ -68,3 +68,11 @@ def test_positions_are_broadcast_to_the_stream(spark, data_root):
     df.collect()
     text = plan_text(df)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_restart_shuffles_only_the_tail_of_the_stream(spark, data_root):
+    from ticklake.plans import consumers
+
+    text = plan_text(consumers.resume_from_checkpoints(spark, f"{data_root}/sf0.001"))
+    deduplicated, joined = text.index("Aggregate"), text.index("BroadcastHashJoin")
+    assert deduplicated < joined  # in a plan's text, what runs later stands first

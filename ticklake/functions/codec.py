@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ticklake.functions.time import iso_millis_text
 
@@ -39,20 +39,23 @@ _EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][
 
 # Fixed read schema of a payload: the four wire fields, each kept as a VARIANT so its
 # JSON type can be checked, plus the column Spark fills when the text is not valid JSON.
-# The payload is read as a member of an outer object that ends with ``end``: text after the
-# payload's own closing brace, which a reader would otherwise ignore, makes that invalid.
 _CORRUPT = "_corrupt_payload"
-_READ_SCHEMA = StructType([
-    StructField("payload", StructType([StructField(name, VariantType()) for name in WIRE_FIELDS])),
-    StructField("end", IntegerType()),
-    StructField(_CORRUPT, StringType()),
-])
+_READ_SCHEMA = StructType([*(StructField(name, VariantType()) for name in WIRE_FIELDS), StructField(_CORRUPT, StringType())])
 _READ_OPTIONS = {
     "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
 
 
+def is_json_object(text: Column) -> Column:
+    """True for text that is exactly one JSON object.
+
+    JSON readers ignore what follows a value, so the text is counted as the elements of an array.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(_OBJECT_START) & one, F.lit(False))
+
+
 def decode_payload(df: DataFrame, payload: str = "payload", prefix: str = "") -> DataFrame:
     """Add the decoded wire fields and ``reject_reason`` to ``df``.
 
@@ -61,13 +64,11 @@ def decode_payload(df: DataFrame, payload: str = "payload", prefix: str = "") ->
     of the added column names.
     """
     text = F.col(payload)
-    j = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}')), _READ_SCHEMA, _READ_OPTIONS)
+    j = F.from_json(text, _READ_SCHEMA, _READ_OPTIONS)
     step1 = df.select(
         "*",
-        (
-            text.rlike(_OBJECT_START) & j[_CORRUPT].isNull() & F.coalesce(j["end"] == 1, F.lit(False))
-        ).alias("_tick_obj"),
-        *[j["payload"][name].alias(f"_tick_f_{name}") for name in WIRE_FIELDS],
+        (is_json_object(text) & j.isNotNull() & j[_CORRUPT].isNull()).alias("_tick_obj"),
+        *[j[name].alias(f"_tick_f_{name}") for name in WIRE_FIELDS],
     )
     step2 = step1.select(
         *df.columns,

@@ -32,13 +32,14 @@ def resume_from_checkpoints(
 ) -> DataFrame:
     """Records a consumer reads next: those after its resume position on each shard.
 
+    Records before it are left out before copies are looked for, so only the stream's tail is shuffled.
     A shard without a usable checkpoint starts at the newest position and yields nothing.
     The positions table has at most one row per shard, so it is broadcast: joining on the
     few shard values by shuffle would send each shard, a hot one included, to one task.
     """
     pos = resume_positions(checkpoints, (consumer,)).select("shard", "resume_after")
-    records = distinct_records(envelopes)
-    return records.join(F.broadcast(pos), "shard").where(F.col("seq") > F.col("resume_after")).select(
+    pending = envelopes.join(F.broadcast(pos), "shard").where(F.col("seq") > F.col("resume_after"))
+    return distinct_records(pending).select(
         "seq", "shard", "partition_key", "payload", "arrival_time", "resume_after"
     )
 

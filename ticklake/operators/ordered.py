@@ -1,113 +1,57 @@
 """Order-dependent aggregates over a whole table without a single-partition window.
 
-A running aggregate over a global order (``max`` of everything before a row, or the number
-of rows before it) is computed in two levels. Rows are cut into buckets of consecutive
-order values, about ``rows_per_bucket`` rows each; a window *within* each bucket gives the
-part before the row, and a small per-bucket table (one row per bucket, a bounded size that
-grows with the table divided by ``rows_per_bucket``) gives the part from earlier buckets.
+What comes before a row in a global order (the greatest value so far, or how many rows) is found
+in two levels. Rows are range-partitioned by the order and written once; a window within each
+range gives the part before the row, and a table with one row per range the part before the range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+from ticklake.session import stage
 
 
-def order_bounds(df: DataFrame, order: str) -> tuple:
-    """Smallest and greatest ``order`` value and the row count, as one aggregate row."""
-    return tuple(df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first())
+def _with_prior(
+    df: DataFrame, order: str, value: Column, out: str, ranges: int | None,
+    total: Callable[[Column], Column], both: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add ``out``: ``total`` of ``value`` over rows with a smaller ``order``.
 
+    ``both`` puts the part before a row's range and the part within it together. Spark chooses the
+    number of ranges unless ``ranges`` gives it.
+    """
+    dealt = df.repartitionByRange(ranges, order) if ranges else df.repartitionByRange(order)
+    ranged = stage(dealt.withColumns({"_range": F.spark_partition_id(), "_value": value}), "ordered_ranges")
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(total(F.col("_value")).alias("_all"))
+    earlier = sums.select("_range", total(F.col("_all")).over(before(Window.orderBy("_range"))).alias("_before"))
+    inside = total(F.col("_value")).over(before(Window.partitionBy("_range").orderBy(order)))
+    joined = ranged.withColumn("_inside", inside).join(earlier, "_range")
+    return joined.withColumn(out, both(F.col("_inside"), F.col("_before"))).drop("_range", "_value", "_all", "_before", "_inside")
 
-def _bucket(
-    df: DataFrame, order: str, rows_per_bucket: int, bounds: tuple | None = None
-) -> Column:
-    """Bucket number of each row: ranges of ``order`` that hold about equally many rows.
 
-    The cuts are approximate percentiles, so outliers and dense stretches don't fill one bucket.
-    They are fetched before the plan is built, so the bucket expression holds plain values; as
-    a scalar subquery it would be repeated in every operator that uses the bucket.
-    """
-    rows = (bounds if bounds is not None else order_bounds(df, order))[2]
-    buckets = -(-rows // rows_per_bucket)
-    if buckets <= 1:
-        return F.lit(0).cast("bigint")
-    shares = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(order, shares, 10 * buckets)).first()[0]
-    return F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col(order))).cast("bigint")
-
-
-def with_prior_max(
-    df: DataFrame,
-    order: str,
-    value: str,
-    out: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
+def with_prior_max(df: DataFrame, order: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with a smaller ``order`` (NULLs ignored).
 
     ``order`` values must be unique.
     """
-    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket))
-    per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
-    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        b.withColumn("_inside", F.max(value).over(inside))
-        .join(F.broadcast(prefix), "_bucket")
-        .withColumn(out, F.greatest(F.col("_inside"), F.col("_before")))
-        .drop("_bucket", "_inside", "_before")
-    )
-
-
-def with_prior_sum(
-    df: DataFrame,
-    order: str,
-    value: str,
-    out: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple | None = None,
-) -> DataFrame:
+    return _with_prior(df, order, F.col(value), out, ranges, F.max, F.greatest)
+
+
+def with_prior_sum(df: DataFrame, order: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows with a smaller ``order`` (0 for the first).
 
-    ``order`` values must be unique. ``bounds`` may pass ``order_bounds(df, order)`` when
-    the caller has it already.
+    ``order`` values must be unique.
     """
-    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket, bounds))
-    per_bucket = b.groupBy("_bucket").agg(F.sum(value).alias("_bsum"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_before")
-    )
-    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        b.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .join(F.broadcast(prefix), "_bucket")
-        .withColumn(out, F.col("_inside") + F.col("_before"))
-        .drop("_bucket", "_inside", "_before")
-    )
-
-
-def with_position(
-    df: DataFrame, order: str, out: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> DataFrame:
+    add = lambda inside, before: F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))
+    return _with_prior(df, order, F.col(value), out, ranges, F.sum, add)
+
+
+def with_position(df: DataFrame, order: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` = 0-based position of each row in ascending ``order`` (unique values)."""
-    b = df.withColumn("_bucket", _bucket(df, order, rows_per_bucket))
-    per_bucket = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before")
-    )
-    inside = Window.partitionBy("_bucket").orderBy(order)
-    return (
-        b.withColumn("_inside", F.row_number().over(inside) - 1)
-        .join(F.broadcast(prefix), "_bucket")
-        .withColumn(out, (F.col("_inside") + F.col("_before")).cast("bigint"))
-        .drop("_bucket", "_inside", "_before")
-    )
+    numbered = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return with_prior_sum(numbered, order, "_one", out, ranges).drop("_one")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.codec import decode_payload, encode_payload, wire_payload
+from ticklake.functions.codec import decode_payload, encode_payload, is_json_object, wire_payload
 from ticklake.operators.ordered import with_position
 from ticklake.operators.records import distinct_records
 from ticklake.session import stage
@@ -30,8 +30,7 @@ def candidates(log: DataFrame) -> DataFrame:
     """Saved new events whose line is a JSON object: ``line_id, event_id, ticker, line``."""
     lines = trimmed_lines(log.where(F.col("log_file") == NEW_EVENTS_LOG))
     parsed = lines.select("line_id", "line", F.try_parse_json("line").alias("_v"))
-    obj = F.col("line").rlike(r"^[ \t\n\r]*\{") & F.col("_v").isNotNull()
-    return parsed.where(obj).select(
+    return parsed.where(is_json_object(F.col("line")) & F.col("_v").isNotNull()).select(
         "line_id",
         F.try_variant_get("_v", "$.event_id", "string").alias("event_id"),
         F.try_variant_get("_v", "$.ticker", "string").alias("ticker"),
