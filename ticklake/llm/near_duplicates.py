@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from ticklake.session import stage
 SHINGLE, SIMILARITY = 5, 0.8
 #: A signature has BANDS x ROWS samples; texts that agree on all rows of a band are compared.
 BANDS, ROWS = 24, 6
+#: Texts of unfinished buckets are compared with about so many leaders, or a few times as many, in each round.
+LEADERS = 8
 #: Words are counted under this many bits of their hash, which bounds the table of counts.
 WORD_BITS = 16
 #: The same for shingles, whose counts only set the order in which they are looked up.
@@ -29,7 +32,7 @@ def _places(hashes: np.ndarray, bits: int = WORD_BITS) -> np.ndarray:
 def count_rarity(texts: DataFrame, hashes: Callable[[str], np.ndarray] = word_hashes, bits: int = WORD_BITS) -> np.ndarray:
     """Inverse document frequency of words, or what ``hashes`` finds, by the first bits of their hash."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, documents = np.zeros(1 << bits, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
@@ -38,7 +41,7 @@ def count_rarity(texts: DataFrame, hashes: Callable[[str], np.ndarray] = word_ha
         used = np.flatnonzero(total)
         yield pd.DataFrame({"place": np.append(used, -1), "documents": np.append(total[used], documents)})
 
-    counts = texts.select("text").mapInPandas(count, "place int, documents long")
+    counts = texts.select("text").mapInPandas(tally, "place int, documents long")
     found = counts.groupBy("place").agg(F.sum("documents").alias("documents")).toPandas()
     seen = dict(zip(found["place"], found["documents"]))
     total = seen.pop(-1, 0)
@@ -131,13 +134,12 @@ def _compare(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInPandas(verify, "a binary, b binary")
 
 
-def _candidates(texts: DataFrame, rarity) -> DataFrame:
-    """All pairs (a, b) of different groups that can be similar enough, found by their rarest shingles.
+def _rarest(texts: DataFrame, rarity) -> DataFrame:
+    """The rarest shingles of each text, of which two similar texts share at least one.
 
     Let two texts' shingles be sorted from rare to common. What they share weighs at least
-    SIMILARITY of the heavier text and 2 x SIMILARITY / (1 + SIMILARITY) of the lighter one, so the
-    first shared shingle stands where at least that much weight is left in each. No similar pair is
-    lost, while texts that only share a common template don't meet.
+    SIMILARITY of either text, so the first shared shingle stands where at least that much weight
+    is left. Texts that only share a common template mostly don't meet.
     """
     order = texts.sparkSession.sparkContext.broadcast(
         count_rarity(texts, lambda text: shingle_hashes(word_hashes(text), SHINGLE), SHINGLE_BITS)
@@ -145,22 +147,30 @@ def _candidates(texts: DataFrame, rarity) -> DataFrame:
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for node, group, text in zip(batch["node"], batch["group"], batch["text"]):
+            for node, text in zip(batch["node"], batch["text"]):
                 shingles, weights = weighted_shingles(text, rarity.value)
                 by = np.lexsort((shingles, -order.value[_places(shingles, SHINGLE_BITS)]))
                 left = np.cumsum(weights[by][::-1])[::-1] / weights.sum() + 1e-9
-                first = left >= SIMILARITY
-                yield pd.DataFrame({
-                    "shingle": shingles[by][first].view(np.int64), "light": left[first] >= 2 * SIMILARITY / (1 + SIMILARITY),
-                    "weight": weights.sum(), "node": node, "group": group,
-                })
+                yield pd.DataFrame({"shingle": shingles[by][left >= SIMILARITY].view(np.int64), "weight": weights.sum(), "node": node})
 
-    looked = stage(texts.mapInPandas(rarest, "shingle long, light boolean, weight double, node binary, group binary"), "near_rarest")
-    a, b = looked.where("light").alias("a"), looked.alias("b")
-    lighter = F.struct("a.weight", "a.node") < F.struct("b.weight", "b.node")
-    close = F.col("a.weight") >= F.col("b.weight") * (SIMILARITY - 1e-9)
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & lighter & close)
-    return met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return texts.mapInPandas(rarest, "shingle long, weight double, node binary")
+
+
+def _led(looked: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """Pairs of a text and the leader of a shingle that both have, where their groups differ.
+
+    Each shingle is led by a text of the group that a hash chooses, so small groups lead as often as
+    large ones. Shingles fall into LEADERS classes with a hash each; within a class the same few
+    texts lead most shingles of a template. Other texts lead in the next round.
+    """
+    at = looked.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    class_ = F.pmod("shingle", F.lit(LEADERS)) + number * LEADERS
+    rank = F.struct(F.xxhash64("group", class_).alias("first"), F.xxhash64("node", class_).alias("then"), "node", "group", "weight")
+    at = stage(at, "near_at")
+    lead = at.groupBy("shingle").agg(F.max(rank).alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    close = F.least("weight", "lead.weight") >= F.greatest("weight", "lead.weight") * (SIMILARITY - 1e-9)
+    met = at.join(lead, "shingle").where((F.col("group") != F.col("lead.group")) & close)
+    return met.select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
 
 
 def _turned(pairs: DataFrame) -> DataFrame:
@@ -173,8 +183,9 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     Documents with equal texts are one node. Nodes whose weighted Jaccard similarity over
     TF-IDF shingles of five words is at least 0.8 are linked; classes are what links connect. In
     each bucket of texts that agree on a band, the best-connected text leads and all others are
-    compared with it, so a group costs about as many comparisons as it has members. In buckets
-    where separate groups remain, all their texts that can be similar are compared. ``copies``
+    compared with it, so a group costs about as many comparisons as it has members. Texts of
+    buckets where separate groups remain are compared with leaders of their rarest shingles, round by
+    round with other leaders, until a round finds no link. ``copies``
     counts documents with the same text and ``links`` the links found for it, which needn't be all:
     members of a group are mostly compared with leaders only.
 
@@ -215,9 +226,13 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     at = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
     apart = at.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     apart = stage(at.join(apart, "key").select("node", "group").distinct(), "near_apart")
-    if not apart.isEmpty():
-        pairs = stage(_candidates(stage(found.join(apart, "node"), "near_apart"), rarity), "near_pairs")
-        links = links.unionByName(stage(_compare(pairs, found, rarity), "near_links"))
+    looked = stage(_rarest(stage(found.join(apart.select("node").distinct(), "node"), "near_apart"), rarity), "near_rarest")
+    for number in count():
+        pairs = stage(_led(looked, groups, number), "near_pairs")
+        news = stage(_compare(pairs, found, rarity), "near_links")
+        if news.isEmpty():
+            break
+        links = stage(links.unionByName(news), "near_links")
         groups = connect(links, "a", "b").withColumnRenamed("component", "group")
 
     ends = links.unionByName(_turned(links)).distinct()
