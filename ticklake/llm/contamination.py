@@ -64,7 +64,8 @@ def find_contained(
 ) -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``threshold`` of the shingles.
 
-    Shingles are five words; an item of fewer words has none and is never found. MinHash samples
+    Shingles are five words; an item of fewer words is found where exactly its words follow each other,
+    and one without words never. MinHash samples
     of the items, partitioned by size, name candidates in each whole document; the exact share
     of shingles then decides. Items go to the tasks in blocks of at most ``BLOCK`` items, closed once
     they hold ``BLOCK_CHARS`` characters, so the size of what is sent doesn't depend on the number
@@ -81,14 +82,25 @@ def find_contained(
     def search(block: list[tuple]) -> DataFrame:
         hashed = {i: (word_hashes(content)) for i, (_, content) in enumerate(block)}
         shingles = {i: np.unique(shingle_hashes(w, SHINGLE)) for i, w in hashed.items() if len(w) >= SHINGLE}
-        sent = spark.sparkContext.broadcast((_by_size(shingles, threshold), shingles, [number for number, _ in block]))
+        short: dict[int, tuple[list, list]] = {}
+        for i, w in hashed.items():
+            if 0 < len(w) < SHINGLE:
+                runs, numbers = short.setdefault(len(w), ([], []))
+                runs.append(shingle_hashes(w, len(w))[0])
+                numbers.append(i)
+        short = {size: (np.array(runs), np.array(numbers)) for size, (runs, numbers) in short.items()}
+        sent = spark.sparkContext.broadcast((_by_size(shingles, threshold), shingles, short, [number for number, _ in block]))
 
         def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sizes, exact, ids = sent.value
+            sizes, exact, short, ids = sent.value
             for batch in batches:
                 found = []
                 for doc, content in zip(batch["doc_id"], batch["text"]):
-                    document = shingle_hashes(word_hashes(content), SHINGLE)
+                    words = word_hashes(content)
+                    for size, (runs, numbers) in short.items():
+                        if len(words) >= size:
+                            found += [(doc, ids[i], 1.0) for i in numbers[np.isin(runs, shingle_hashes(words, size))]]
+                    document = shingle_hashes(words, SHINGLE)
                     for size in sizes:
                         for i in size.candidates(document):
                             share = np.isin(exact[i], document).mean()

@@ -36,17 +36,22 @@ def add_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
         F.size(F.array_distinct("_kmers")) < F.size("_kmers"), F.transform("_sorted", lambda x: F.shiftright(x, PLACE_BITS))
     ))
 
+    # A k-mer's number is its distance from where its hash begins, counted from one start to the next.
+    begins = F.filter(F.sequence(F.lit(0), F.size("_hashes") - 1), lambda i: (i == 0) | (F.get("_hashes", i) != F.get("_hashes", i - 1)))
+    df = df.withColumn("_begins", begins)
+    upto = lambda i: F.coalesce(F.get("_begins", i + 1), F.size("_hashes"))
+    df = df.withColumn("_numbers", F.flatten(F.transform("_begins", lambda begin, i: F.sequence(F.lit(0), upto(i) - begin - 1))))
+
     def numbered(x: Column, i: Column) -> Column:
-        number = i + 1 - F.array_position("_hashes", F.shiftright(x, PLACE_BITS))
-        repeats = F.get("_hashes", i - 1) == F.get("_hashes", i)
-        return F.when(repeats, _placed(F.xxhash64(F.get("_hashes", i), number), x)).otherwise(x)
+        number = F.get("_numbers", i)
+        return F.when(number > 0, _placed(F.xxhash64(F.get("_hashes", i), number), x)).otherwise(x)
 
     counted = F.when(F.col("_hashes").isNull(), F.col("_sorted")).otherwise(F.sort_array(F.transform("_sorted", numbered)))
     by_place = lambda x: F.shiftleft(x, 64 - PLACE_BITS).bitwiseOR(F.shiftrightunsigned(x, PLACE_BITS))
     df = df.withColumn("_least", F.sort_array(F.transform(F.slice(counted, 1, SELECTED), by_place)))
     kmer = lambda x: F.shiftleft(x, PLACE_BITS)
     df = df.withColumn(into, F.transform("_least", lambda x, i: F.hash(kmer(x), kmer(F.get("_least", i + 1)))))
-    return df.drop("_words", "_kmers", "_sorted", "_hashes", "_least")
+    return df.drop("_words", "_kmers", "_sorted", "_hashes", "_begins", "_numbers", "_least")
 
 
 def likeness(a: str, b: str) -> Column:

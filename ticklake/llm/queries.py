@@ -27,7 +27,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_captures(_table(spark, data_dir, "pages"), path, "page_id", "url", "html")
     captures = warc.assemble_captures(warc.read_records(spark, path))
     length = F.regexp_extract("response.http_headers", r"(?i)content-length: (\d+)", 1).cast("long")
-    page = lambda uri: F.regexp_extract(uri, "<urn:capture:(-?[0-9]+):", 1).cast("long")
+    page = lambda uri: F.regexp_extract(uri, "<urn:capture:(-?[0-9]+):", 1).try_cast("long")
     return captures.select(
         page("capture_id").alias("page_id"),
         F.when(F.col("type") == "revisit", length).otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),

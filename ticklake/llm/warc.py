@@ -26,6 +26,8 @@ _CRLF = "\r\n"
 def _record(kind: str, record_id, headers: dict, block) -> object:
     """Column with one WARC record's text; null headers are left out."""
     lines = [F.lit(f"WARC/1.1{_CRLF}WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: "), record_id)]
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    lines += [F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"))]
     lines += [F.concat(F.lit(f"{name}: "), value) for name, value in headers.items()]
     lines += [F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))]
     return F.concat(F.concat_ws(_CRLF, *lines), F.lit(_CRLF * 2), block)
@@ -38,7 +40,7 @@ def write_captures(pages: DataFrame, path: str, page_id: str, url: str, payload:
     at least ``LEAST_SHARED_BYTES`` the one with the smallest id (a null id comes last) is
     written; the others are revisits that refer to it. A null payload is empty, a null URL is
     left out. Rows that repeat id, URL and payload are the same capture. Line breaks and spaces
-    in URLs are percent-encoded, as headers need. Spark's text writer makes the files, gzipped.
+    in URLs are percent-encoded, as headers need. Records are dated with the time of writing. Spark's text writer makes the files, gzipped.
     """
     text = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     uri = F.replace(F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")), F.lit(" "), F.lit("%20"))
