@@ -43,7 +43,7 @@ def add_fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     df = df.withColumn("_numbers", F.flatten(F.transform("_begins", lambda begin, i: F.sequence(F.lit(0), upto(i) - begin - 1))))
 
     def numbered(x: Column, i: Column) -> Column:
-        number = F.get("_numbers", i)
+        number = F.get("_numbers", i).cast("long")
         return F.when(number > 0, _placed(F.xxhash64(F.get("_hashes", i), number), x)).otherwise(x)
 
     counted = F.when(F.col("_hashes").isNull(), F.col("_sorted")).otherwise(F.sort_array(F.transform("_sorted", numbered)))
