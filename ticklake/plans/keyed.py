@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticklake.operators import keyed as ops
 from ticklake.operators import table_files
 from ticklake.operators.keyed_table import KeyedTable
+from ticklake.operators.replay import read_snapshot, replay_commits
 from ticklake.plans.catalog import DATABASE, name_latest, name_snapshot, register_view
 from ticklake.schemas import KEYED_COLUMNS
 from ticklake.session import new_run_dir
@@ -112,27 +113,22 @@ def _commits(changes: DataFrame) -> list[int]:
     return [r[0] for r in changes.select("_batch_id").distinct().orderBy("_batch_id").collect()]
 
 
-def replay_eager(spark: SparkSession, changes: DataFrame, root: str) -> KeyedTable:
-    """Replay change rows commit by commit into a copy-on-write table at ``root``."""
-    table = KeyedTable(spark, root)
-    for b in _commits(changes):
-        table.upsert(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
-    return table
-
-
 def upsert_eager(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Copy-on-write replay: one snapshot per commit; returns the final snapshot."""
-    root = root or new_run_dir(spark, "upsert_eager")
-    table = replay_eager(spark, read_keyed_changes(spark, data_dir), root)
-    return table.read_compacted().select(*KEYED_COLUMNS)
+    return _replayed(spark, read_keyed_changes(spark, data_dir), root or new_run_dir(spark, "upsert_eager"))
+
+
+def _replayed(spark: SparkSession, changes: DataFrame, root: str, **options) -> DataFrame:
+    """The table after the last commit."""
+    snapshots = replay_commits(spark, changes, root, **options)
+    return read_snapshot(spark, snapshots[max(snapshots)]) if snapshots else changes.select(*KEYED_COLUMNS)
 
 
 def cow_mor_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the eager table and the deferred table's latest view differ."""
     changes = read_keyed_changes(spark, data_dir)
-    eager = replay_eager(spark, changes, new_run_dir(spark, "cow_mor_equivalence"))
-    deferred = ops.read_latest(changes, _middle_commit(changes))
-    return ops.table_differences(eager.read_compacted(), deferred)
+    eager = _replayed(spark, changes, new_run_dir(spark, "cow_mor_equivalence"), retain=1)
+    return ops.table_differences(eager, ops.read_latest(changes, _middle_commit(changes)))
 
 
 def compact(
@@ -166,16 +162,13 @@ def compact(
 def maintain_keyed_table(
     spark: SparkSession, data_dir: str, retain: int = 4, root: str | None = None
 ) -> DataFrame:
-    """Replay commits with compaction after each and cleaning to ``retain`` commits."""
+    """Fold each commit's changes into a new snapshot and clean to ``retain`` commits; the last snapshot.
+
+    After each step the change sets behind the oldest snapshot are gone, since it holds what is still
+    needed of them.
+    """
     changes = read_keyed_changes(spark, data_dir)
-    table = KeyedTable(
-        spark, root or new_run_dir(spark, "maintain_keyed_table"), ticker_folders_in_changes=False
-    )
-    for b in _commits(changes):
-        table.write_change_set(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
-        table.compact(commits=1)
-        table.expire(retain)
-    return table.read_compacted().select(*KEYED_COLUMNS)
+    return _replayed(spark, changes, root or new_run_dir(spark, "maintain_keyed_table"), retain=retain, ticker_folders=False)
 
 
 def maintain_cow_table(spark: SparkSession, data_dir: str, retain: int = 4, root: str | None = None) -> DataFrame:
@@ -186,12 +179,10 @@ def maintain_cow_table(spark: SparkSession, data_dir: str, retain: int = 4, root
     stopped run left behind are no longer read, but only their own run removes files.
     """
     changes = read_keyed_changes(spark, data_dir)
-    table = KeyedTable(spark, root or new_run_dir(spark, "maintain_cow_table"))
-    done = table.last_commit()
-    for b in _commits(changes if done is None else changes.where(F.col("_batch_id") > done)):
-        table.upsert(changes.where(F.col("_batch_id") == b).drop("_batch_id"), b)
-        table.clean_snapshots(retain)
-    kept = table.read_snapshots(retain)
+    snapshots = replay_commits(spark, changes, root or new_run_dir(spark, "maintain_cow_table"), retain)
+    kept = changes.select(*KEYED_COLUMNS, F.col("_batch_id").alias("as_of")).limit(0)
+    for commit, folder in list(snapshots.items())[-retain:]:
+        kept = kept.unionByName(read_snapshot(spark, folder).withColumn("as_of", F.lit(commit).cast("bigint")))
     return kept.groupBy(F.col("as_of").alias("_batch_id"), "ticker").agg(
         F.count("*").alias("row_count"), F.max("_seq").alias("last_seq")
     )

@@ -35,6 +35,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create the small file ``path`` holding ``text`` (written aside, then renamed).
 
