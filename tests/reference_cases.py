@@ -60,6 +60,7 @@ CASES = {
     "retention_loss": (consumers.retention_loss, sql.RETENTION_LOSS),
     "keyed_table_file_stats": (keyed.keyed_table_file_stats, sql.KEYED_TABLE_FILE_STATS),
     "commit_history": (keyed.commit_history, sql.COMMIT_HISTORY),
+    "closed_minute_totals": (ingest.closed_minute_totals, sql.CLOSED_MINUTE_TOTALS),
     "price_candles": (ingest.price_candles, sql.PRICE_CANDLES),
     "ingest_fan_out": (ingest.ingest_fan_out, sql.INGEST_FAN_OUT),
     "register_keyed_tables": (keyed.register_keyed_tables, sql.REGISTER_KEYED_TABLES),

@@ -10,7 +10,7 @@ from ticklake.sources import read_envelopes
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 STREAMING = {"start_position", "streaming_latest_by_key", "streaming_row_count",
              "streaming_changes_feed", "ingest_fan_out", "upsert_deferred", "decode_rejects",
-             "rewrite_layout", "price_candles", "discover_json_table"}
+             "rewrite_layout", "price_candles", "closed_minute_totals", "discover_json_table"}
 
 
 def plan_text(df) -> str:

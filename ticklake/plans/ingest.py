@@ -24,7 +24,7 @@ from ticklake.schemas import CHANGE_COLUMNS, KEYED_COLUMNS, SINK_ROW
 from ticklake.session import new_run_dir
 from ticklake.sources import envelope_stream, envelope_stream_of, read_envelopes, read_keyed_changes
 from ticklake.sources import fs
-from ticklake.streaming import views
+from ticklake.streaming import minutes, views
 from ticklake.streaming.ingest import (
     IngestPaths, await_all, start_cow_upsert, start_json_append, start_mor_upsert,
 )
@@ -83,6 +83,7 @@ def ingest_fan_out(spark: SparkSession, data_dir: str, root: str | None = None)
     """Three independent consumers of one stream; their outputs labelled by sink."""
     paths, running = _start_all(spark, data_dir, root or new_run_dir(spark, "ingest_fan_out"))
     await_all(running)
+    register_table(spark, "ticks_json", paths["json"].table, "json")
     cols = ["event_id", "ticker", "price", "event_time"]
     parts = [
         json_rows(spark, paths["json"]).select(F.lit("json").alias("sink"), *cols),
@@ -186,6 +187,13 @@ def price_candles(spark: SparkSession, data_dir: str, root: str | None = None) -
     return views.read_candles(spark, root)
 
 
+def closed_minute_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Drain the stream into totals per ticker and minute, published once the watermark has passed."""
+    root = root or new_run_dir(spark, "closed_minute_totals")
+    await_all([minutes.start_minute_totals(_source(spark, data_dir), root, DRAIN)])
+    return minutes.read_minute_totals(spark, root)
+
+
 def streaming_changes_feed(spark: SparkSession, data_dir: str, after: int = -1,
                            root: str | None = None) -> DataFrame:
     """Publish the change rows as per-commit change sets, then stream them from ``after``."""

@@ -101,6 +101,19 @@ SELECT seq, event_id, event_time, watermark,
   (epoch_us(watermark) - epoch_us(event_time)) // 1000 AS behind_ms
 FROM w WHERE event_time < watermark"""
 
+CLOSED_MINUTE_TOTALS = f"""WITH {DECODED_RECORDS},
+w AS (
+  SELECT ticker, price, event_time, date_trunc('minute', event_time) AS minute,
+    max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 5 SECOND AS watermark
+  FROM ticks WHERE event_time IS NOT NULL
+),
+t AS (SELECT *, coalesce(minute + INTERVAL 60 SECOND <= watermark, false) AS late FROM w)
+SELECT ticker, minute, count(*) FILTER (NOT late) AS ticks, avg(price) FILTER (NOT late) AS avg_price,
+  count(*) FILTER (late) AS late_ticks
+FROM t WHERE minute + INTERVAL 60 SECOND <= (SELECT max(event_time) FROM t) - INTERVAL 5 SECOND
+GROUP BY ticker, minute"""
+
 SHARD_LOAD = """
 WITH r AS (SELECT DISTINCT ON (seq) seq, shard, partition_key FROM tick_envelopes ORDER BY seq),
 k AS (SELECT shard, partition_key, count(*) AS n FROM r GROUP BY ALL),

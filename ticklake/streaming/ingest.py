@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.functions.time import commit_stamp, epoch_millis
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.operators.records import with_decoded
-from ticklake.plans.catalog import name_snapshot, register_view
+from ticklake.plans.catalog import name_latest, name_snapshot, register_view
 from ticklake.sources import fs
 
 NULL_KEY = "null_event_id"
@@ -192,7 +192,7 @@ def start_mor_upsert(
     spark: SparkSession, envelopes: DataFrame, paths: IngestPaths,
     trigger: dict | None = None, clock: Column | None = None,
     compact_commits: int = 1, compact_seconds: float = 60.0, retain: int = 4,
-    views: tuple[str, str] = ("ticks_mor_ro", "ticks_mor_rt"),
+    views: tuple[str, str] = ("ticks_mor_ro", "ticks_mor"),
 ) -> list[StreamingQuery]:
     """Write a change set per micro-batch, then compact and clean the merge-on-read table."""
     table = KeyedTable(spark, paths.table)
@@ -207,6 +207,8 @@ def start_mor_upsert(
             table.expire(retain)
             name_snapshot(table, views[0])
             register_view(table.read_latest(), views[1])
+            if table.newest_snapshot() is not None:
+                name_latest(table, views[1], views[0])
         finally:
             batch.unpersist()
 

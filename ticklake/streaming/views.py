@@ -16,7 +16,7 @@ from ticklake.sources import fs
 from ticklake.streaming.ingest import decoded_stream, print_rows, sink_rows
 
 
-def _append_once(folder: str):
+def append_once(folder: str):
     """foreachBatch writer: each micro-batch once, into a fresh attempt folder of that batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +27,7 @@ def _append_once(folder: str):
     return write
 
 
-def _finished(spark: SparkSession, folder: str) -> dict[int, str]:
+def finished_batches(spark: SparkSession, folder: str) -> dict[int, str]:
     return fs.committed_folders(spark, folder, "batch")
 
 
@@ -47,7 +47,7 @@ def start_latest_by_key(
     out = latest.select("event_id", "r.ticker", "r.price", "r.event_time", "r.seq")
     return (
         out.writeStream.outputMode("update")
-        .foreachBatch(_append_once(f"{root}/updates"))
+        .foreachBatch(append_once(f"{root}/updates"))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
@@ -56,7 +56,7 @@ def start_latest_by_key(
 
 def read_latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The running result: newest update of each key."""
-    paths = list(_finished(spark, f"{root}/updates").values())
+    paths = list(finished_batches(spark, f"{root}/updates").values())
     if not paths:
         return spark.createDataFrame([], "event_id string, ticker string, price double, event_time bigint, seq bigint")
     updates = spark.read.parquet(*paths).select("event_id", "ticker", "price", "event_time", "seq")
@@ -74,7 +74,7 @@ def start_row_count(envelopes: DataFrame, root: str, trigger: dict | None = None
     )
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_append_once(f"{root}/results"))
+        .foreachBatch(append_once(f"{root}/results"))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
@@ -83,7 +83,7 @@ def start_row_count(envelopes: DataFrame, root: str, trigger: dict | None = None
 
 def read_row_count(spark: SparkSession, root: str) -> DataFrame:
     """The full result of the newest trigger."""
-    batches = _finished(spark, f"{root}/results")
+    batches = finished_batches(spark, f"{root}/results")
     if not batches:
         return spark.createDataFrame([], "ticker string, records bigint, avg_delay_ms double")
     return spark.read.parquet(batches[max(batches)]).select("ticker", "records", "avg_delay_ms")
@@ -102,7 +102,7 @@ def start_candles(envelopes: DataFrame, root: str, trigger: dict | None = None)
     )
     return (
         candles.writeStream.outputMode("update")
-        .foreachBatch(_append_once(f"{root}/updates"))
+        .foreachBatch(append_once(f"{root}/updates"))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
@@ -111,7 +111,7 @@ def start_candles(envelopes: DataFrame, root: str, trigger: dict | None = None)
 
 def read_candles(spark: SparkSession, root: str) -> DataFrame:
     """The newest state of each candle: the one that counts the most ticks."""
-    paths = list(_finished(spark, f"{root}/updates").values())
+    paths = list(finished_batches(spark, f"{root}/updates").values())
     schema = "ticker string, minute timestamp, open double, high double, low double, close double, ticks bigint"
     if not paths:
         return spark.createDataFrame([], schema)
@@ -144,11 +144,11 @@ def start_changes_feed(
 
 def start_preview(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Print every sink row of the stream; what is printed is held under ``root`` to be returned."""
-    hold = _append_once(f"{root}/printed")
+    hold = append_once(f"{root}/printed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         hold(batch, batch_id)
-        print_rows(batch.sparkSession.read.parquet(_finished(batch.sparkSession, f"{root}/printed")[batch_id]))
+        print_rows(batch.sparkSession.read.parquet(finished_batches(batch.sparkSession, f"{root}/printed")[batch_id]))
 
     return (
         sink_rows(decoded_stream(envelopes)).drop("seq")
@@ -161,7 +161,7 @@ def start_preview(envelopes: DataFrame, root: str, trigger: dict | None = None)
 
 def read_preview(spark: SparkSession, root: str) -> DataFrame:
     """The rows that were printed."""
-    return spark.read.schema(SINK_ROW).parquet(*_finished(spark, f"{root}/printed").values())
+    return spark.read.schema(SINK_ROW).parquet(*finished_batches(spark, f"{root}/printed").values())
 
 
 _TOTALS = "ticker string, keys bigint, priced bigint, price double"
@@ -197,13 +197,13 @@ def start_ticker_summary(changes: DataFrame, root: str, trigger: dict | None = N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = [n for n in _finished(spark, f"{root}/summaries") if n < batch_id]
+        before = [n for n in finished_batches(spark, f"{root}/summaries") if n < batch_id]
         totals = batch
         if before:
-            totals = batch.unionByName(spark.read.parquet(_finished(spark, f"{root}/summaries")[max(before)]))
+            totals = batch.unionByName(spark.read.parquet(finished_batches(spark, f"{root}/summaries")[max(before)]))
         totals = totals.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in ("keys", "priced", "price")]).where("keys > 0")
         # Without a price left, what rounding left behind goes too.
-        _append_once(f"{root}/summaries")(totals.withColumn("price", F.when(F.col("priced") > 0, F.col("price")).otherwise(0.0)), batch_id)
+        append_once(f"{root}/summaries")(totals.withColumn("price", F.when(F.col("priced") > 0, F.col("price")).otherwise(0.0)), batch_id)
 
     return (
         moves.writeStream.outputMode("update")
@@ -216,6 +216,6 @@ def start_ticker_summary(changes: DataFrame, root: str, trigger: dict | None = N
 
 def read_ticker_summary(spark: SparkSession, root: str) -> DataFrame:
     """The newest summary: ticker, keys and avg_price (null without a price)."""
-    done = _finished(spark, f"{root}/summaries")
+    done = finished_batches(spark, f"{root}/summaries")
     totals = spark.read.schema(_TOTALS).parquet(done[max(done)]) if done else spark.createDataFrame([], _TOTALS)
     return totals.select("ticker", "keys", F.when(F.col("priced") > 0, F.col("price") / F.col("priced")).alias("avg_price"))
