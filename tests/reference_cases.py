@@ -59,6 +59,7 @@ CASES = {
     "stream_backlog_by_minute": (consumers.stream_backlog_by_minute, sql.STREAM_BACKLOG_BY_MINUTE),
     "retention_loss": (consumers.retention_loss, sql.RETENTION_LOSS),
     "keyed_table_file_stats": (keyed.keyed_table_file_stats, sql.KEYED_TABLE_FILE_STATS),
+    "removable_files": (keyed.removable_files, sql.REMOVABLE_FILES),
     "commit_history": (keyed.commit_history, sql.COMMIT_HISTORY),
     "closed_minute_totals": (ingest.closed_minute_totals, sql.CLOSED_MINUTE_TOTALS),
     "price_candles": (ingest.price_candles, sql.PRICE_CANDLES),

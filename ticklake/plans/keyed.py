@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import keyed as ops
-from ticklake.operators import table_files
+from ticklake.operators import table_files, upkeep
 from ticklake.operators.keyed_table import KeyedTable
 from ticklake.operators.replay import read_snapshot, replay_commits
 from ticklake.plans.catalog import DATABASE, name_latest, name_snapshot, register_view
@@ -245,3 +245,13 @@ def keyed_table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit inserted, updated and moved, the table's size after it, and what it wrote."""
     return table_files.commit_history(read_keyed_changes(spark, data_dir), read_keyed_table_files(spark, data_dir))
+
+
+def removable_files(spark: SparkSession, data_dir: str, retain: int = 4) -> DataFrame:
+    """Files of the table's storage that can be deleted, with the reason."""
+    return upkeep.removable_files(read_keyed_table_files(spark, data_dir), retain)
+
+
+def plan_file_rewrite(spark: SparkSession, data_dir: str, target: int = 32_768) -> DataFrame:
+    """Small change files in groups that make one file of at most ``target`` bytes each."""
+    return upkeep.plan_file_rewrite(read_keyed_table_files(spark, data_dir), target)

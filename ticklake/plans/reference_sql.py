@@ -520,3 +520,23 @@ versions AS (
 )
 SELECT as_of AS _batch_id, ticker, count(*) AS row_count, max(_seq) AS last_seq
 FROM versions WHERE rn = 1 GROUP BY as_of, ticker"""
+
+REMOVABLE_FILES = """
+WITH f AS (
+  SELECT file_path, bytes, regexp_extract(file_path, '^(changes/_batch_id|snapshots/as_of)=[0-9]+/', 1) AS area,
+    try_cast(regexp_extract(file_path, '^(changes/_batch_id|snapshots/as_of)=([0-9]+)/', 2) AS BIGINT) AS n
+  FROM keyed_table_files
+),
+done AS (SELECT DISTINCT area, n FROM f WHERE regexp_full_match(file_path, '[a-z]+/[a-z_]+=[0-9]+/_SUCCESS')),
+base AS (
+  SELECT max(n) AS n FROM done WHERE area LIKE 'snapshots%'
+    AND n <= (SELECT max(n) FROM done WHERE area LIKE 'changes%') - 3
+),
+r AS (
+  SELECT file_path, bytes, CASE
+    WHEN '/' || file_path || '/' LIKE '%/\\_temporary/%' ESCAPE '\\' THEN 'leftover'
+    WHEN (area, n) NOT IN (SELECT (area, n) FROM done) THEN 'unfinished'
+    WHEN n < (SELECT n FROM base) OR area LIKE 'changes%' AND n = (SELECT n FROM base) THEN 'superseded' END AS reason
+  FROM f WHERE n IS NOT NULL
+)
+SELECT file_path, reason, bytes FROM r WHERE reason IS NOT NULL"""
