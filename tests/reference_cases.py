@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from ticklake.plans import consumers, ingest, json_table, keyed, metrics, monitoring, producer, stream
+from ticklake.plans import consumers, history, ingest, json_table, keyed, metrics, monitoring, producer, stream
 from ticklake.plans import reference_sql as sql
 
 CASES = {
@@ -66,6 +66,10 @@ CASES = {
     "ingest_fan_out": (ingest.ingest_fan_out, sql.INGEST_FAN_OUT),
     "register_keyed_tables": (keyed.register_keyed_tables, sql.REGISTER_KEYED_TABLES),
     "ticker_summary_from_changes": (keyed.ticker_summary_from_changes, sql.TICKER_SUMMARY_FROM_CHANGES),
+    "build_history_table": (history.build_history_table, sql.BUILD_HISTORY_TABLE),
+    "compaction_interval_cost": (history.compaction_interval_cost, sql.COMPACTION_INTERVAL_COST),
+    "backfill_metrics": (metrics.backfill_metrics, sql.BACKFILL_METRICS),
+    "ticker_correlations": (stream.ticker_correlations, sql.TICKER_CORRELATIONS),
     "replay_producer_log": (producer.replay_producer_log, sql.REPLAY_PRODUCER_LOG),
 }
 

@@ -540,3 +540,79 @@ r AS (
   FROM f WHERE n IS NOT NULL
 )
 SELECT file_path, reason, bytes FROM r WHERE reason IS NOT NULL"""
+
+# ---- The keyed table's past -----------------------------------------------------------------
+
+BUILD_HISTORY_TABLE = """
+SELECT _seq, event_id, ticker, price, event_time, _batch_id AS valid_from,
+  lead(_batch_id) OVER (PARTITION BY event_id ORDER BY _batch_id) AS valid_to
+FROM (SELECT * FROM keyed_changes QUALIFY row_number() OVER (PARTITION BY event_id, _batch_id ORDER BY _seq DESC) = 1)"""
+
+COMPACTION_INTERVAL_COST = """WITH commits AS (
+  SELECT b, row_number() OVER (ORDER BY b) AS n, rows_there FROM (SELECT _batch_id AS b, count(*) AS rows_there FROM keyed_changes GROUP BY b)
+),
+sized AS (
+  SELECT n, (SELECT count(DISTINCT event_id) FROM keyed_changes WHERE _batch_id <= b) AS size,
+    sum(rows_there) OVER (ORDER BY n) AS so_far
+  FROM commits
+),
+pending AS (
+  SELECT k.n AS k, s.n, s.size, s.n % k.n = 0 AS compacts,
+    s.so_far - coalesce((SELECT so_far FROM sized l WHERE l.n = s.n - s.n % k.n), 0) AS waiting
+  FROM sized k, sized s
+)
+SELECT k, count(*) FILTER (compacts) AS compactions, CAST(coalesce(sum(size) FILTER (compacts), 0) AS BIGINT) AS rows_written,
+  avg(waiting) AS avg_pending, CAST(max(waiting) AS BIGINT) AS max_pending
+FROM pending GROUP BY k"""
+
+BACKFILL_METRICS = f"""WITH minutes AS (
+  SELECT unnest(generate_series(date_trunc('minute', min(ts)), date_trunc('minute', max(ts)), INTERVAL 1 MINUTE)) AS minute
+  FROM metric_points
+),
+ends AS (SELECT minute, epoch_ms(minute) + 60000 AS until FROM minutes),
+stamps AS (SELECT _batch_id AS b, min({COMMIT_MS.format(c="_commit_time")}) AS ms FROM keyed_changes GROUP BY b),
+newest AS (SELECT minute, max(b) AS b FROM ends LEFT JOIN stamps ON ms < until GROUP BY minute),
+versions AS (
+  SELECT c.b, k.* FROM (SELECT DISTINCT b FROM newest) c JOIN keyed_changes k ON k._batch_id <= c.b
+  QUALIFY row_number() OVER (PARTITION BY c.b, event_id ORDER BY _batch_id DESC, _seq DESC) = 1
+),
+keyed AS (SELECT b, count(*) AS n, round(avg(processing_time - event_time)) AS ms FROM versions GROUP BY b),
+lines AS ({JSON_ROWS}),
+held AS (
+  SELECT 'ticks_json' AS table_name, minute, count(processing_time) AS n, round(avg(processing_time - event_time)) AS ms
+  FROM ends LEFT JOIN lines ON processing_time < until GROUP BY minute
+  UNION ALL
+  SELECT t, minute, coalesce(n, 0), ms FROM newest LEFT JOIN keyed USING (b), (VALUES ('ticks_cow'), ('ticks_mor_ro')) names(t)
+)
+SELECT table_name, minute, n AS row_count, ms AS processing_avg_ms,
+  (table_name, minute) IN (SELECT (table_name, date_trunc('minute', ts)) FROM metric_points
+    WHERE metric_name LIKE '%\\_count' ESCAPE '\\' AND table_name IS NOT NULL) AS pushed
+FROM held"""
+
+TICKER_CORRELATIONS = f"""WITH {DECODED_RECORDS},
+priced AS (
+  SELECT ticker, date_trunc('hour', event_time) AS hour, event_time, seq, price
+  FROM ticks WHERE ticker IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL
+),
+grid AS (
+  SELECT ticker, unnest(generate_series(min(hour), (SELECT max(hour) FROM priced), INTERVAL 1 HOUR)) AS hour FROM priced GROUP BY ticker
+),
+own AS (SELECT ticker, hour, arg_max(price, (event_time, seq)) AS price FROM priced GROUP BY ALL),
+closes AS (
+  SELECT ticker, hour, last_value(price IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY hour) AS price
+  FROM grid LEFT JOIN own USING (ticker, hour)
+),
+changes AS (
+  SELECT * FROM (SELECT ticker, hour, price - lag(price) OVER (PARTITION BY ticker ORDER BY hour) AS change FROM closes)
+  WHERE change IS NOT NULL
+),
+pairs AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b
+  FROM (SELECT DISTINCT ticker FROM priced) a JOIN (SELECT DISTINCT ticker FROM priced) b ON a.ticker < b.ticker
+),
+both_sides AS (
+  SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS hours,
+    CASE WHEN count(*) > 1 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS r
+  FROM changes a JOIN changes b ON a.hour = b.hour AND a.ticker < b.ticker GROUP BY ALL
+)
+SELECT ticker_a, ticker_b, coalesce(hours, 0) AS hours, r AS correlation FROM pairs LEFT JOIN both_sides USING (ticker_a, ticker_b)"""
