@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ticklake.session import stage
 
 
+#: Up to this many link ends are connected in one task, as shuffles would take longer than the work.
+SMALL = 100_000
+
+
 def connect(links: DataFrame, a: str, b: str) -> DataFrame:
     """Name each linked node's component by its smallest member: node, component.
 
@@ -17,6 +21,8 @@ def connect(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     ends = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
     ends = stage(ends.unionByName(ends.select(F.col("other").alias("node"), F.col("node").alias("other"))), "links")
+    if ends.count() <= SMALL:
+        ends = ends.coalesce(1)
     names = stage(ends.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "components")
     while True:
         heard = ends.join(names.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("heard"))

@@ -156,6 +156,17 @@ def _rarest(texts: DataFrame, rarity) -> DataFrame:
     return texts.mapInPandas(rarest, "shingle long, weight double, node binary")
 
 
+def _merged(groups: DataFrame, news: DataFrame) -> DataFrame:
+    """Groups after new links: only the groups that these join are connected, not all links again.
+
+    ``groups`` names every node's group by its smallest member, and so does the result.
+    """
+    one, other = (groups.select(F.col("node").alias(x), F.col("group").alias(y)) for x, y in (("a", "one"), ("b", "other")))
+    joined = connect(news.join(one, "a").join(other, "b").where("one != other"), "one", "other")
+    renamed = groups.join(joined.withColumnRenamed("node", "group"), "group", "left")
+    return stage(renamed.select("node", F.coalesce("component", "group").alias("group")), "near_groups")
+
+
 def _led(looked: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     """Pairs of a text and the leader of a shingle that both have, where their groups differ.
 
@@ -163,7 +174,7 @@ def _led(looked: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     large ones. Shingles fall into LEADERS classes with a hash each; within a class the same few
     texts lead most shingles of a template. Other texts lead in the next round.
     """
-    at = looked.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    at = looked.join(groups, "node")
     class_ = F.pmod("shingle", F.lit(LEADERS)) + number * LEADERS
     rank = F.struct(F.xxhash64("group", class_).alias("first"), F.xxhash64("node", class_).alias("then"), "node", "group", "weight")
     at = stage(at, "near_at")
@@ -221,9 +232,10 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     lead = members.groupBy("key").agg(F.max(F.struct("score", "node")).alias("lead"))
     pairs = members.join(lead, "key").where("node != lead.node").select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
     links = stage(_compare(stage(pairs, "near_pairs"), found, rarity), "near_links")
-    groups = connect(links, "a", "b").withColumnRenamed("component", "group")
+    groups = found.select("node").join(connect(links, "a", "b"), "node", "left")
+    groups = stage(groups.select("node", F.coalesce("component", "node").alias("group")), "near_groups")
 
-    at = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
+    at = members.join(groups, "node").select("key", "node", "group")
     apart = at.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     apart = stage(at.join(apart, "key").select("node", "group").distinct(), "near_apart")
     looked = stage(_rarest(stage(found.join(apart.select("node").distinct(), "node"), "near_apart"), rarity), "near_rarest")
@@ -232,8 +244,8 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
         news = stage(_compare(pairs, found, rarity), "near_links")
         if news.isEmpty():
             break
-        links = stage(links.unionByName(news), "near_links")
-        groups = connect(links, "a", "b").withColumnRenamed("component", "group")
+        links = links.unionByName(news)
+        groups = _merged(groups, news)
 
     ends = links.unionByName(_turned(links)).distinct()
     degree = ends.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
