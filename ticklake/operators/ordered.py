@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,3 +56,28 @@ def with_position(df: DataFrame, order: str, out: str, ranges: int | None = None
     """Add ``out`` = 0-based position of each row in ascending ``order`` (unique values)."""
     numbered = df.withColumn("_one", F.lit(1).cast("bigint"))
     return with_prior_sum(numbered, order, "_one", out, ranges).drop("_one")
+
+
+def quantile(df: DataFrame, column: str, share: float, few: int = 10_000) -> float:
+    """The exact quantile of a column without NULLs, interpolated between its two nearest values.
+
+    Counts over a thousand equal steps tell in which of them it lies; that step is divided again
+    until at most ``few`` values are left.
+    """
+    low, high, inside = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    place, part = divmod(share * (inside - 1), 1)
+    ranks, before = [int(place), min(int(place) + 1, inside - 1)], 0
+    between = lambda one, other: float(one + (other - one) * part)
+    while low < high:
+        rows = df.where(F.col(column).between(low, high))
+        if inside <= few:
+            values = sorted(r[0] for r in rows.select(column).collect())
+            return between(*(values[rank - before] for rank in ranks))
+        step = F.floor((F.col(column) - low) / (high - low) * 1000).alias("step")
+        steps = rows.groupBy(step).agg(F.count(column), F.min(column), F.max(column)).orderBy("step").collect()
+        ends = before + np.cumsum([s[1] for s in steps])
+        one, other = (steps[i] for i in np.searchsorted(ends, ranks, side="right"))
+        if one != other:
+            return between(one[3], other[2])
+        before, (_, inside, low, high) = int(ends[steps.index(one)]) - one[1], one
+    return float(low)
