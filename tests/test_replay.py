@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.reference_cases import SLOW_CASES
 from ticklake.operators.keyed import latest_by_key
-from ticklake.operators.replay import finished_snapshots, read_snapshot, replay_commits
+from ticklake.operators.replay import finished_snapshots, merge_commit, read_snapshot, replay_commits
 from ticklake.schemas import KEYED_COLUMNS
 from ticklake.sources import fs, read_keyed_changes
 
@@ -46,3 +46,14 @@ def test_stopped_run_is_continued_and_its_leftovers_are_ignored(spark, few_commi
     assert fs.list_dirs(spark, run) == ["as_of=5", "as_of=6", "changes"]
     assert fs.list_dirs(spark, f"{run}/changes") == ["_batch_id=6"]
     assert replay_commits(spark, changes, scratch_dir, retain=2).keys() >= kept.keys()  # nothing new
+
+
+def test_a_small_commit_does_not_shuffle_the_table(spark, few_commits, scratch_dir):
+    changes = read_keyed_changes(spark, few_commits).select(*KEYED_COLUMNS)
+    latest_by_key(changes.where("_batch_id <= 5")).write.parquet(f"{scratch_dir}/table")
+    changes.where("_batch_id = 6").write.parquet(f"{scratch_dir}/news")
+    merged = merge_commit(spark.read.parquet(f"{scratch_dir}/table"), spark.read.parquet(f"{scratch_dir}/news"))
+    assert rows_of_spark(merged) == rows_of_spark(latest_by_key(changes))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    kept = plan[: plan.index("HashAggregate") if "HashAggregate" in plan else plan.index("SortAggregate")]
+    assert "BroadcastHashJoin" in kept and "Exchange hashpartitioning" not in kept
