@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -167,47 +164,24 @@ def read_preview(spark: SparkSession, root: str) -> DataFrame:
 _TOTALS = "ticker string, keys bigint, priced bigint, price double"
 
 
-def _move_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Take a key's current version out of its ticker's totals and put a newer one in."""
-    old = new = state.get if state.exists else None
-    for batch in batches:
-        for row in zip(batch["_batch_id"], batch["_seq"], batch["ticker"], batch["price"]):
-            if new is None or row[:2] > new[:2]:
-                new = row
-    if new is old:
-        return
-    price = None if pd.isna(new[3]) else float(new[3])
-    state.update((int(new[0]), int(new[1]), new[2], price))
-    moves = [(new[2], 1, int(price is not None), price or 0.0)]
-    if old is not None:
-        moves.append((old[2], -1, -int(old[3] is not None), -(old[3] or 0.0)))
-    yield pd.DataFrame(moves, columns=["ticker", "keys", "priced", "price"])
-
-
 def start_ticker_summary(changes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Per ticker, the current versions of a keyed table and the sum of their prices.
 
     Only new change rows are read. The state holds each key's current version, so a newer one
     replaces it in the totals, under another ticker if it moved; an older one changes nothing,
-    in whatever order commits come. Each trigger writes the whole summary, one row per ticker.
+    in whatever order commits come. Each trigger adds up the current versions and writes the whole
+    summary, one row per ticker.
     """
-    moves = changes.select("event_id", "_batch_id", "_seq", "ticker", "price").groupBy("event_id").applyInPandasWithState(
-        _move_version, _TOTALS, "_batch_id bigint, _seq bigint, ticker string, price double", "update", "NoTimeout"
-    )
+    version = F.max_by(F.struct("ticker", "price"), F.struct("_batch_id", "_seq"))
+    current = changes.groupBy("event_id").agg(version.alias("now")).select("now.*")
+    write = append_once(f"{root}/summaries")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = [n for n in finished_batches(spark, f"{root}/summaries") if n < batch_id]
-        totals = batch
-        if before:
-            totals = batch.unionByName(spark.read.parquet(finished_batches(spark, f"{root}/summaries")[max(before)]))
-        totals = totals.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in ("keys", "priced", "price")]).where("keys > 0")
-        # Without a price left, what rounding left behind goes too.
-        append_once(f"{root}/summaries")(totals.withColumn("price", F.when(F.col("priced") > 0, F.col("price")).otherwise(0.0)), batch_id)
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("ticker").agg(F.count("*").alias("keys"), F.count("price").alias("priced"), F.sum("price").alias("price")), batch_id)
 
     return (
-        moves.writeStream.outputMode("update")
-        .foreachBatch(write)
+        current.writeStream.outputMode("complete")
+        .foreachBatch(summarise)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
