@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from ticklake.plans import ingest, keyed, producer
+from ticklake.plans import ingest, keyed, producer, stream
 from ticklake.schemas import ENVELOPE, KEYED_ROW
-from ticklake.sources import keyed_changes_stream_of
+from ticklake.sources import fs, keyed_changes_stream_of
 from ticklake.streaming import views
 
 DRAIN = {"availableNow": True}
@@ -81,3 +81,14 @@ def test_comparison_of_formats_keeps_its_metrics(spark, data_root, scratch_dir):
     rows = ingest.compare_ingest_formats(spark, scratch_dir, metrics_table=metrics).collect()
     assert [(r.row_count, r.processing_avg_ms, r.full_time_ms) for r in rows] == [(0, None, None)] * 3
     assert ingest.console_preview(spark, scratch_dir).count() == 0
+
+
+def test_restarted_ingest_takes_a_slice_of_many_files_at_once(spark, data_root, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # each slice is left in eight files
+    try:
+        rows = ingest.ingest_restart(spark, f"{data_root}/sf0.001", slices=3, root=scratch_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert rows.count() == stream.decode_ticks(spark, f"{data_root}/sf0.001").count()
+    assert len(fs.glob(spark, f"{scratch_dir}/landing/*.parquet")) == 24
+    assert len(fs.glob(spark, f"{scratch_dir}/cow/checkpoint/commits/[0-9]*")) <= 4
