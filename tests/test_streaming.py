@@ -10,7 +10,7 @@ from ticklake.operators.keyed_table import KeyedTable
 from ticklake.operators.records import decode_ticks
 from ticklake.plans.ingest import _run_batches
 from ticklake.sources import envelope_stream, envelope_stream_of, read_envelopes
-from ticklake.streaming.ingest import IngestPaths, await_all, start_cow_upsert, start_json_append
+from ticklake.streaming.ingest import IngestPaths, await_all, decoded_stream, start_cow_upsert, start_json_append
 from ticklake.streaming.landing import land_envelopes
 
 DRAIN = {"availableNow": True}
@@ -175,3 +175,10 @@ def test_older_record_in_a_later_batch_does_not_win(spark, scratch_dir):
     table.upsert(row(10, ""), 0)
     table.upsert(row(5, "KVRA"), 1)
     assert [(r._seq, r.ticker) for r in table.read_compacted().collect()] == [(10, "")]
+
+
+def test_accepted_records_cross_the_network_without_their_payload(spark):
+    good = '{"event_id": "a", "ticker": "T", "price": 1.0, "event_time": "2025-06-02T00:00:00"}'
+    rows = [(1, 0, "a", good), (2, 0, "b", "{cut")]  # made up for the test, one cut off on purpose
+    envelopes = spark.createDataFrame(rows, "seq long, shard int, partition_key string, payload string")
+    assert {r.seq: r.payload for r in decoded_stream(envelopes).collect()} == {1: None, 2: "{cut"}
