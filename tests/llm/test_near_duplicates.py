@@ -29,3 +29,15 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert 40 <= len(set(names)) <= 80
     found = near.group_near_duplicates(table).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(names))
+
+
+def test_pages_that_share_a_template_only_are_not_compared(spark):
+    draw = random.Random(9)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    template = words(955)
+    table = spark.createDataFrame([(bytes([i]), " ".join(template + words(45))) for i in range(40)], "node binary, text string")
+    rarity = spark.sparkContext.broadcast(near.count_rarity(table))
+    looked = near._rarest(table, rarity)
+    alone = table.selectExpr("node", "node AS group")
+    assert looked.count() > 0
+    assert near._led(looked, alone, 0).count() == 0

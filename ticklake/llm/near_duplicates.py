@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm.components import connect
@@ -21,22 +21,22 @@ BANDS, ROWS = 24, 6
 LEADERS = 8
 #: Words are counted under this many bits of their hash, which bounds the table of counts.
 WORD_BITS = 16
-#: The same for shingles, whose counts only set the order in which they are looked up.
-SHINGLE_BITS = 18
+#: Weights of looked-up shingles are stored in single precision; bounds on them leave this much room.
+ROOM = 1e-5
 
 
-def _places(hashes: np.ndarray, bits: int = WORD_BITS) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def count_rarity(texts: DataFrame, hashes: Callable[[str], np.ndarray] = word_hashes, bits: int = WORD_BITS) -> np.ndarray:
-    """Inverse document frequency of words, or what ``hashes`` finds, by the first bits of their hash."""
+def count_rarity(texts: DataFrame) -> np.ndarray:
+    """Inverse document frequency of words, by the first bits of their hash."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, documents = np.zeros(1 << bits, np.int64), 0
+        total, documents = np.zeros(1 << WORD_BITS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                total[np.unique(_places(hashes(text), bits))] += 1
+                total[np.unique(_places(word_hashes(text)))] += 1
                 documents += 1
         used = np.flatnonzero(total)
         yield pd.DataFrame({"place": np.append(used, -1), "documents": np.append(total[used], documents)})
@@ -45,7 +45,7 @@ def count_rarity(texts: DataFrame, hashes: Callable[[str], np.ndarray] = word_ha
     found = counts.groupBy("place").agg(F.sum("documents").alias("documents")).toPandas()
     seen = dict(zip(found["place"], found["documents"]))
     total = seen.pop(-1, 0)
-    frequency = np.zeros(1 << bits)
+    frequency = np.zeros(1 << WORD_BITS)
     frequency[list(seen)] = list(seen.values())
     return 1 + np.log((total + 1) / (frequency + 1))
 
@@ -135,25 +135,34 @@ def _compare(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
 
 def _rarest(texts: DataFrame, rarity) -> DataFrame:
-    """The rarest shingles of each text, of which two similar texts share at least one.
+    """The rarest shingles of each text that others have too: shingle, weight, left, node.
 
     Let two texts' shingles be sorted from rare to common. What they share weighs at least
     SIMILARITY of either text, so the first shared shingle stands where at least that much weight
-    is left. Texts that only share a common template mostly don't meet.
+    is ``left``, its own included. Texts that only share a common template mostly don't meet.
+    Shingles are counted exactly: with collisions, common ones would pass for rare as texts grow more.
     """
-    order = texts.sparkSession.sparkContext.broadcast(
-        count_rarity(texts, lambda text: shingle_hashes(word_hashes(text), SHINGLE), SHINGLE_BITS)
-    )
 
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for node, text in zip(batch["node"], batch["text"]):
-                shingles, weights = weighted_shingles(text, rarity.value)
-                by = np.lexsort((shingles, -order.value[_places(shingles, SHINGLE_BITS)]))
-                left = np.cumsum(weights[by][::-1])[::-1] / weights.sum() + 1e-9
-                yield pd.DataFrame({"shingle": shingles[by][left >= SIMILARITY].view(np.int64), "weight": weights.sum(), "node": node})
-
-    return texts.mapInPandas(rarest, "shingle long, weight double, node binary")
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
+                found = [weighted_shingles(text, rarity.value) for text in part["text"]]
+                sizes = [len(shingles) for shingles, _ in found]
+                yield pd.DataFrame({
+                    "shingle": np.concatenate([shingles for shingles, _ in found]).view(np.int64),
+                    "part": np.concatenate([weights for _, weights in found]).astype(np.float32),
+                    "weight": np.repeat([weights.sum() for _, weights in found], sizes).astype(np.float32),
+                    "number": np.repeat(part["number"].to_numpy(), sizes),
+                })
+
+    texts = stage(texts.withColumn("number", F.monotonically_increasing_id()), "near_apart")
+    every = stage(texts.select("number", "text").mapInPandas(spread, "shingle long, part float, weight float, number long"), "near_shingles")
+    shared = every.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    from_common = Window.partitionBy("number").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    left = every.join(shared, "shingle").withColumn("left", F.sum("part").over(from_common))
+    rarest = left.where(F.col("left") >= F.col("weight") * (SIMILARITY - ROOM))
+    return rarest.join(texts.select("number", "node"), "number").select("shingle", "weight", "left", "node")
 
 
 def _merged(groups: DataFrame, news: DataFrame) -> DataFrame:
@@ -173,13 +182,16 @@ def _led(looked: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     Each shingle is led by a text of the group that a hash chooses, so small groups lead as often as
     large ones. Shingles fall into LEADERS classes with a hash each; within a class the same few
     texts lead most shingles of a template. Other texts lead in the next round.
+
+    A pair counts where enough weight is left in both texts to make them similar, if this is the
+    first shingle that they share. Similar texts always have such a shingle.
     """
     at = looked.join(groups, "node")
     class_ = F.pmod("shingle", F.lit(LEADERS)) + number * LEADERS
-    rank = F.struct(F.xxhash64("group", class_).alias("first"), F.xxhash64("node", class_).alias("then"), "node", "group", "weight")
+    rank = F.struct(F.xxhash64("group", class_).alias("first"), F.xxhash64("node", class_).alias("then"), "node", "group", "weight", "left")
     at = stage(at, "near_at")
     lead = at.groupBy("shingle").agg(F.max(rank).alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    close = F.least("weight", "lead.weight") >= F.greatest("weight", "lead.weight") * (SIMILARITY - 1e-9)
+    close = F.least("left", "lead.left") >= (F.col("weight") + F.col("lead.weight")) * (SIMILARITY / (1 + SIMILARITY) - ROOM)
     met = at.join(lead, "shingle").where((F.col("group") != F.col("lead.group")) & close)
     return met.select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
 
@@ -238,7 +250,7 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     at = members.join(groups, "node").select("key", "node", "group")
     apart = at.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     apart = stage(at.join(apart, "key").select("node", "group").distinct(), "near_apart")
-    looked = stage(_rarest(stage(found.join(apart.select("node").distinct(), "node"), "near_apart"), rarity), "near_rarest")
+    looked = stage(_rarest(found.join(apart.select("node").distinct(), "node"), rarity), "near_rarest")
     for number in count():
         pairs = stage(_led(looked, groups, number), "near_pairs")
         news = stage(_compare(pairs, found, rarity), "near_links")
