@@ -57,3 +57,18 @@ def test_a_small_commit_does_not_shuffle_the_table(spark, few_commits, scratch_d
     plan = merged._jdf.queryExecution().executedPlan().toString()
     kept = plan[: plan.index("HashAggregate") if "HashAggregate" in plan else plan.index("SortAggregate")]
     assert "BroadcastHashJoin" in kept and "Exchange hashpartitioning" not in kept
+
+
+def test_a_commit_of_known_size_does_not_shuffle_the_table_whatever_the_session_broadcasts(spark, few_commits, scratch_dir):
+    changes = read_keyed_changes(spark, few_commits).select(*KEYED_COLUMNS)
+    table, news = latest_by_key(changes.where("_batch_id <= 5")), changes.where("_batch_id = 6")
+    table.write.parquet(f"{scratch_dir}/table")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_commit(spark.read.parquet(f"{scratch_dir}/table"), news, news.count())
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert rows_of_spark(merged) == rows_of_spark(latest_by_key(changes))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
