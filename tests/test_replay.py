@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.reference_cases import SLOW_CASES
 from ticklake.operators.keyed import latest_by_key
-from ticklake.operators.replay import finished_snapshots, merge_commit, read_snapshot, replay_commits
+from ticklake.operators.replay import FILE_ROWS, finished_snapshots, merge_commit, read_snapshot, replay_commits
 from ticklake.schemas import KEYED_COLUMNS
 from ticklake.sources import fs, read_keyed_changes
 
@@ -72,3 +72,15 @@ def test_a_commit_of_known_size_does_not_shuffle_the_table_whatever_the_session_
         assert rows_of_spark(merged) == rows_of_spark(latest_by_key(changes))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_no_file_of_a_ticker_outgrows_the_others(spark, scratch_dir):
+    numbers = F.col("id").cast("bigint")
+    changes = spark.range(100_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("event_id"), F.lit("ABCD").alias("ticker"), F.lit(1.5).alias("price"),
+        numbers.alias("event_time"), numbers.alias("processing_time"), F.lit("20250602010001500").alias("_commit_time"),
+        F.when(F.col("id") < 99_000, 0).otherwise(1).cast("bigint").alias("_batch_id"), numbers.alias("_seq"),
+    )
+    for folder in replay_commits(spark, changes, scratch_dir).values():
+        rows = [r[1] for r in read_snapshot(spark, folder).groupBy(F.input_file_name()).count().collect()]
+        assert max(rows) <= FILE_ROWS and sum(rows) in (99_000, 100_000)
